@@ -23,9 +23,13 @@ def _step(spec: FeedSpec) -> Column:
 
 
 def time_bounds(measurements: DataFrame, spec: FeedSpec) -> tuple[Column, Column]:
-    """The first and last clean reading time as scalar subqueries (NULL when empty)."""
-    bounds = measurements.agg(F.min(spec.time).alias("lo"), F.max(spec.time).alias("hi"))
-    return bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    """The first and last clean reading time (NULL when empty).
+
+    Both come from one scalar subquery over a single struct, so Spark runs the
+    global aggregate once however often the bounds are used.
+    """
+    bounds = measurements.agg(F.struct(F.min(spec.time).alias("lo"), F.max(spec.time).alias("hi"))).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def hour_spine(measurements: DataFrame, spec: FeedSpec) -> DataFrame:

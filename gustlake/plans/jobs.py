@@ -9,6 +9,7 @@ return that table read back.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,12 @@ from gustlake.operators import anomaly, gaps, parse, reports, rules, summary
 from gustlake.operators.impute import fill_column
 from gustlake.operators.rules import ERRORS
 from gustlake.plans import gold as gold_plan
+from gustlake.plans import pipeline
 from gustlake.plans import silver as silver_plan
 from gustlake.plans.silver import SilverBuild
-from gustlake.sources import tables
+from gustlake.session import layer_root, scratch_path
+from gustlake.sources import landing, tables
+from gustlake.streaming import ingest
 from gustlake.spec import TURBINES, FeedSpec
 
 RAW_COLUMNS = (
@@ -36,11 +40,16 @@ RAW_COLUMNS = (
     "ingestion_timestamp",
     "pipeline_run_id",
 )
-BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-RAW_TABLE = "wind_turbine_raw"
+LAYERS = pipeline.Layers()
+BRONZE, SILVER, GOLD = LAYERS.bronze, LAYERS.silver, LAYERS.gold
+RAW_TABLE = LAYERS.raw_table
 SPEC = TURBINES
 
 
+def _layers(spark: SparkSession, *namespaces: str) -> None:
+    tables.ensure_namespaces(spark, *namespaces, catalog=LAYERS.catalog, location_root=layer_root(spark))
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -57,8 +66,10 @@ def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "landing_lines"))
 
 
-def silver_build_for(spark: SparkSession, folder: str, spec: FeedSpec = SPEC) -> SilverBuild:
-    return SilverBuild(read_raw(spark, folder), read_roster(spark, folder), spec)
+def silver_build_for(spark: SparkSession, folder: str, spec: FeedSpec = SPEC, staged: bool = False) -> SilverBuild:
+    """A silver build over the folder's tables; ``staged`` writes classified rows once."""
+    stage = scratch_path(spark, "silver") if staged else None
+    return SilverBuild(read_raw(spark, folder), read_roster(spark, folder), spec, stage)
 
 
 # ---------------------------------------------------------------- parsing
@@ -191,7 +202,7 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def superseded_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    s = silver_build_for(spark, folder).superseded
+    s = silver_build_for(spark, folder, staged=True).superseded
     return s.select(
         "timestamp",
         "turbine_id",
@@ -214,7 +225,7 @@ def circular_mean_direction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_and_flag(spark: SparkSession, folder: str) -> DataFrame:
-    i = silver_build_for(spark, folder).imputed
+    i = silver_build_for(spark, folder, staged=True).imputed
     return i.select(
         "timestamp",
         "turbine_id",
@@ -224,7 +235,7 @@ def impute_and_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_unimputable(spark: SparkSession, folder: str) -> DataFrame:
-    u = silver_build_for(spark, folder).unimputable
+    u = silver_build_for(spark, folder, staged=True).unimputable
     return u.select("timestamp", "turbine_id", *(m.name for m in SPEC.measures), ERRORS)
 
 
@@ -233,96 +244,75 @@ def reject_unimputable(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Build and replace the measurements table; return it."""
-    tables.ensure_namespaces(spark, SILVER)
-    tables.overwrite_table(silver_build_for(spark, folder).measurements, SILVER, silver_plan.MEASUREMENT_TABLE)
+    _layers(spark, SILVER)
+    tables.overwrite_table(silver_build_for(spark, folder, staged=True).measurements, SILVER, silver_plan.MEASUREMENT_TABLE)
     return tables.read_table(spark, SILVER, silver_plan.MEASUREMENT_TABLE)
 
 
 def reject_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Build and replace the rejects table; return it."""
-    tables.ensure_namespaces(spark, SILVER)
-    tables.overwrite_table(silver_build_for(spark, folder).rejects, SILVER, silver_plan.REJECT_TABLE)
+    _layers(spark, SILVER)
+    tables.overwrite_table(silver_build_for(spark, folder, staged=True).rejects, SILVER, silver_plan.REJECT_TABLE)
     return tables.read_table(spark, SILVER, silver_plan.REJECT_TABLE)
 
 
 def hour_spine(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.hour_spine(silver_build_for(spark, folder).measurements, SPEC)
+    return gaps.hour_spine(_staged_silver(spark, folder).measurements, SPEC)
 
 
 def expected_grid(spark: SparkSession, folder: str) -> DataFrame:
-    b = silver_build_for(spark, folder)
-    return gaps.expected_grid(b.measurements, b.roster, SPEC)
+    return gaps.expected_grid(_staged_silver(spark, folder).measurements, read_roster(spark, folder), SPEC)
 
 
 def measurement_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Build and replace the gaps table; return it."""
-    tables.ensure_namespaces(spark, SILVER)
-    tables.overwrite_table(silver_build_for(spark, folder).gaps, SILVER, silver_plan.GAP_TABLE)
+    _layers(spark, SILVER)
+    tables.overwrite_table(_staged_silver(spark, folder).gaps, SILVER, silver_plan.GAP_TABLE)
     return tables.read_table(spark, SILVER, silver_plan.GAP_TABLE)
 
 
-def write_silver(spark: SparkSession, raw: DataFrame, roster: DataFrame, spec: FeedSpec = SPEC) -> silver_plan.SilverOutputs:
-    """Rebuild the three silver tables from the whole raw history.
-
-    Measurements and rejects are written first; gaps are then derived from the
-    written measurements table rather than from the raw lineage again.
-    """
-    tables.ensure_namespaces(spark, SILVER)
-    build = SilverBuild(raw, roster, spec)
-    tables.overwrite_table(build.measurements, SILVER, silver_plan.MEASUREMENT_TABLE)
-    tables.overwrite_table(build.rejects, SILVER, silver_plan.REJECT_TABLE)
-    written = tables.read_table(spark, SILVER, silver_plan.MEASUREMENT_TABLE)
-    tables.overwrite_table(gaps.measurement_gaps(written, roster, spec), SILVER, silver_plan.GAP_TABLE)
-    return read_silver(spark)
-
-
-def read_silver(spark: SparkSession) -> silver_plan.SilverOutputs:
-    return silver_plan.SilverOutputs(
-        tables.read_table(spark, SILVER, silver_plan.MEASUREMENT_TABLE),
-        tables.read_table(spark, SILVER, silver_plan.REJECT_TABLE),
-        tables.read_table(spark, SILVER, silver_plan.GAP_TABLE),
-    )
-
-
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Read the raw table by name, rebuild all silver tables, return them tagged."""
+    LAYERS.ensure(spark)
     raw = tables.register_files_as_table(spark, table_path(folder, "turbine_raw"), BRONZE, RAW_TABLE)
-    outputs = write_silver(spark, raw, read_roster(spark, folder))
+    outputs = pipeline.write_silver(spark, raw, read_roster(spark, folder), SPEC, LAYERS)
     return silver_plan.tagged_union(outputs, SPEC)
 
 
 # ---------------------------------------------------------------- gold
 
 
-def _lazy_silver(spark: SparkSession, folder: str) -> silver_plan.SilverOutputs:
-    return silver_build_for(spark, folder).outputs()
+def _staged_silver(spark: SparkSession, folder: str) -> silver_plan.SilverOutputs:
+    """Silver outputs written once to a fresh scratch folder and read back."""
+    build = SilverBuild(read_raw(spark, folder), read_roster(spark, folder), SPEC, scratch_path(spark, "silver"))
+    return build.staged_outputs()
 
 
 def window_power_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.window_power_stats(_lazy_silver(spark, folder).measurements, SPEC)
+    return summary.window_power_stats(_staged_silver(spark, folder).measurements, SPEC)
 
 
 def window_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.window_reject_counts(_lazy_silver(spark, folder).rejects, SPEC)
+    return summary.window_reject_counts(_staged_silver(spark, folder).rejects, SPEC)
 
 
 def window_gap_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.window_gap_counts(_lazy_silver(spark, folder).gaps, SPEC)
+    return summary.window_gap_counts(_staged_silver(spark, folder).gaps, SPEC)
 
 
 def window_key_alignment(spark: SparkSession, folder: str) -> DataFrame:
-    s = _lazy_silver(spark, folder)
+    s = _staged_silver(spark, folder)
     return summary.aligned_window_stats(s.measurements, s.rejects, s.gaps, SPEC)
 
 
 def _summary(spark: SparkSession, folder: str, hours: int | None = None) -> DataFrame:
-    s = _lazy_silver(spark, folder)
+    s = _staged_silver(spark, folder)
     return gold_plan.build_summary(s.measurements, s.rejects, s.gaps, SPEC, hours)
 
 
 def power_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Build and replace the daily summary table; return it."""
-    tables.ensure_namespaces(spark, GOLD)
+    _layers(spark, GOLD)
     tables.overwrite_table(_summary(spark, folder), GOLD, gold_plan.SUMMARY_TABLE)
     return tables.read_table(spark, GOLD, gold_plan.SUMMARY_TABLE)
 
@@ -354,7 +344,7 @@ def anomaly_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def power_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Build and replace the anomaly table; return it."""
-    tables.ensure_namespaces(spark, GOLD)
+    _layers(spark, GOLD)
     tables.overwrite_table(anomaly.power_anomalies(_summary(spark, folder), SPEC), GOLD, gold_plan.ANOMALY_TABLE)
     return tables.read_table(spark, GOLD, gold_plan.ANOMALY_TABLE)
 
@@ -363,29 +353,12 @@ def power_anomalies_sigma_3(spark: SparkSession, folder: str) -> DataFrame:
     return anomaly.power_anomalies(_summary(spark, folder), SPEC, sigma=3.0)
 
 
-def write_gold(spark: SparkSession, spec: FeedSpec = SPEC, hours: int | None = None, sigma: float | None = None) -> DataFrame:
-    """Rebuild both gold tables from the silver tables read by name.
-
-    Returns every summary column followed by the anomaly columns.
-    """
-    tables.ensure_namespaces(spark, GOLD)
-    s = read_silver(spark)
-    tables.overwrite_table(gold_plan.build_summary(s.measurements, s.rejects, s.gaps, spec, hours), GOLD, gold_plan.SUMMARY_TABLE)
-    written = tables.read_table(spark, GOLD, gold_plan.SUMMARY_TABLE)
-    scored = anomaly.score(written, spec, sigma)
-    tables.overwrite_table(
-        scored.select(*anomaly.ANOMALY_COLUMNS),
-        GOLD,
-        gold_plan.ANOMALY_TABLE,
-    )
-    return gold_plan.combined(written, tables.read_table(spark, GOLD, gold_plan.ANOMALY_TABLE), spec)
-
-
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver from the raw table, then both gold tables from silver by name."""
+    LAYERS.ensure(spark)
     raw = tables.register_files_as_table(spark, table_path(folder, "turbine_raw"), BRONZE, RAW_TABLE)
-    write_silver(spark, raw, read_roster(spark, folder))
-    return write_gold(spark)
+    pipeline.write_silver(spark, raw, read_roster(spark, folder), SPEC, LAYERS)
+    return pipeline.write_gold(spark, SPEC, LAYERS)
 
 
 def strayed_turbines_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,16 +376,16 @@ def evaluation_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def imputation_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.imputation_counts(_lazy_silver(spark, folder).measurements, SPEC)
+    return reports.imputation_counts(_staged_silver(spark, folder).measurements, SPEC)
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.reject_reason_counts(_lazy_silver(spark, folder).rejects)
+    return reports.reject_reason_counts(_staged_silver(spark, folder).rejects)
 
 
 def bronze_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
-    b = silver_build_for(spark, folder)
-    return reports.row_accounting(b.raw, b.measurements, b.rejects)
+    s = _staged_silver(spark, folder)
+    return reports.row_accounting(read_raw(spark, folder), s.measurements, s.rejects)
 
 
 LATE_LOAD_CUTOFF = datetime(2026, 2, 8, tzinfo=timezone.utc)
@@ -423,7 +396,40 @@ def late_load_restatements(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw(spark, folder)
     roster = read_roster(spark, folder)
     before = raw.where(F.col("ingestion_timestamp") < F.lit(LATE_LOAD_CUTOFF))
-    a = SilverBuild(before, roster, SPEC).measurements
-    b = SilverBuild(raw, roster, SPEC).measurements
+    a = SilverBuild(before, roster, SPEC, scratch_path(spark, "silver-before")).measurements
+    b = SilverBuild(raw, roster, SPEC, scratch_path(spark, "silver-after")).measurements
     return reports.restatements(a, b, SPEC)
 
+
+
+# ---------------------------------------------------------------- landing files and tables
+
+
+def rescue_unexpected_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Which landing data lines carry data the five fields cannot hold."""
+    return landing.classify_lines(read_landing_lines(spark, folder), SPEC)
+
+
+def changed_file_reingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files that are new or changed since the raw table loaded them."""
+    listing = landing.line_listing(read_landing_lines(spark, folder))
+    return landing.changed_files(listing, read_raw(spark, folder))
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the raw rows as the bronze table and read them back by name."""
+    _layers(spark, BRONZE)
+    tables.save_table(read_raw(spark, folder), BRONZE, RAW_TABLE, LAYERS.catalog)
+    return tables.read_table(spark, BRONZE, RAW_TABLE, LAYERS.catalog)
+
+
+def stream_append_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw rows into a new table, stop, restart on the same checkpoint."""
+    _layers(spark, BRONZE)
+    table = tables.qualified(BRONZE, "wind_turbine_raw_stream_" + uuid.uuid4().hex[:12], LAYERS.catalog)
+    checkpoint = scratch_path(spark, "raw-stream-checkpoint")
+    source = read_raw(spark, folder)
+    for _ in range(2):
+        stream = spark.readStream.schema(source.schema).option("pathGlobFilter", "turbine_raw.parquet").parquet(folder)
+        ingest.run_available_now(stream, ingest.idempotent_table_sink(table, checkpoint), checkpoint)
+    return spark.table(table)

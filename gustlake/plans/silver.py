@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gustlake.operators import dedupe, gaps, impute, parse, rules
 from gustlake.operators.rules import ERRORS
+from gustlake.session import materialize
 from gustlake.spec import FeedSpec
 
 MEASUREMENT_TABLE = "wind_turbine_measurements"
@@ -74,12 +75,19 @@ class SilverOutputs:
 
 
 class SilverBuild:
-    """Lazy handles on every stage of the silver build for one raw table."""
+    """Handles on every stage of the silver build for one raw table.
 
-    def __init__(self, raw: DataFrame, roster: DataFrame, spec: FeedSpec):
+    Without ``stage`` every handle is lazy. With ``stage`` (a fresh folder, see
+    :func:`gustlake.session.scratch_path`) the classified rows are written
+    there once, so rule rejects, winners and superseded copies read parsed
+    columns instead of each parsing the raw text again.
+    """
+
+    def __init__(self, raw: DataFrame, roster: DataFrame, spec: FeedSpec, stage: str | None = None):
         self.raw = raw
         self.roster = roster
         self.spec = spec
+        self.stage = stage
 
     @cached_property
     def conformed(self) -> DataFrame:
@@ -95,7 +103,10 @@ class SilverBuild:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return rules.with_validation_errors(self.parsed, self.spec, self.fleet_size)
+        validated = rules.with_validation_errors(self.parsed, self.spec, self.fleet_size)
+        if self.stage is None:
+            return validated
+        return materialize(validated, f"{self.stage}/classified")
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -171,6 +182,19 @@ class SilverBuild:
     def outputs(self) -> SilverOutputs:
         return SilverOutputs(self.measurements, self.rejects, self.gaps)
 
+    def staged_outputs(self) -> SilverOutputs:
+        """Write measurements and rejects, derive gaps from the written measurements.
+
+        Requires ``stage``. Returns the three outputs read back from Parquet,
+        so anything built on them starts from short, cheap plans.
+        """
+        if self.stage is None:
+            raise ValueError("staged_outputs needs a stage folder")
+        measurements = materialize(self.measurements, f"{self.stage}/measurements")
+        rejects = materialize(self.rejects, f"{self.stage}/rejects")
+        gap_rows = gaps.measurement_gaps(measurements, self.roster, self.spec)
+        return SilverOutputs(measurements, rejects, materialize(gap_rows, f"{self.stage}/gaps"))
+
 
 def build_silver(raw: DataFrame, roster: DataFrame, spec: FeedSpec) -> SilverOutputs:
     """Lazy silver outputs from the whole raw history."""

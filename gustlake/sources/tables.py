@@ -15,11 +15,24 @@ def qualified(namespace: str, table: str, catalog: str | None = None) -> str:
     return ".".join(quote_identifier(p) for p in parts)
 
 
-def ensure_namespaces(spark: SparkSession, *namespaces: str, catalog: str | None = None) -> None:
-    """Create each namespace unless it exists; running twice is no error."""
+def ensure_namespaces(
+    spark: SparkSession, *namespaces: str, catalog: str | None = None, location_root: str | None = None
+) -> None:
+    """Create each namespace unless it exists; running twice is no error.
+
+    With ``location_root`` a new namespace keeps its tables in
+    ``<location_root>/<namespace>.db``; an existing one keeps its location.
+    """
     for ns in namespaces:
         parts = ([catalog] if catalog else []) + [ns]
-        spark.sql("CREATE NAMESPACE IF NOT EXISTS " + ".".join(quote_identifier(p) for p in parts))
+        statement = "CREATE NAMESPACE IF NOT EXISTS " + ".".join(quote_identifier(p) for p in parts)
+        if location_root:
+            statement += " LOCATION " + _string_literal(f"{location_root.rstrip('/')}/{ns}.db")
+        spark.sql(statement)
+
+
+def _string_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def read_table(spark: SparkSession, namespace: str, table: str, catalog: str | None = None) -> DataFrame:
@@ -44,7 +57,15 @@ def overwrite_table(
 
 
 def save_table(df: DataFrame, namespace: str, table: str, catalog: str | None = None, fmt: str = "parquet") -> None:
-    """Write a table once, replacing any table of that name."""
+    """Write ``df`` as a managed table, replacing any table of that name.
+
+    An external table of that name is only unregistered first, so the files it
+    pointed at are never overwritten.
+    """
+    spark = df.sparkSession
+    name = qualified(namespace, table, catalog)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
     overwrite_table(df, namespace, table, catalog, fmt)
 
 
@@ -58,8 +79,7 @@ def register_files_as_table(
     result is the table read back by its qualified name.
     """
     name = qualified(namespace, table, catalog)
-    ensure_namespaces(spark, namespace, catalog=catalog)
-    literal = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    literal = _string_literal(path)
     if not spark.catalog.tableExists(name):
         spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION {literal}")
     elif spark.catalog.getTable(name).tableType == "EXTERNAL":
