@@ -431,5 +431,5 @@ def stream_append_sink(spark: SparkSession, folder: str) -> DataFrame:
     source = read_raw(spark, folder)
     for _ in range(2):
         stream = spark.readStream.schema(source.schema).option("pathGlobFilter", "turbine_raw.parquet").parquet(folder)
-        ingest.run_available_now(stream, ingest.idempotent_table_sink(table, checkpoint), checkpoint)
+        ingest.run_available_now(stream, ingest.idempotent_table_sink(table, checkpoint), checkpoint, table)
     return spark.table(table)
