@@ -145,9 +145,9 @@ def test_overwrite_replaces_data_and_schema(spark, tmp_path):
 
 
 def test_quoted_names_are_accepted(spark, tmp_path):
-    tables.ensure_namespaces(spark, "odd-name", location_root=str(tmp_path / "wh"))
-    tables.overwrite_table(spark.range(3), "odd-name", "t-1")
-    assert tables.read_table(spark, "odd-name", "t-1").count() == 3
+    tables.ensure_namespaces(spark, "order", location_root=str(tmp_path / "wh"))
+    tables.overwrite_table(spark.range(3), "order", "group")
+    assert tables.read_table(spark, "order", "group").count() == 3
 
 
 def test_external_table_files_are_never_overwritten(spark, tmp_path):
