@@ -67,6 +67,20 @@ def reject_columns(spec: FeedSpec) -> list[str]:
     ]
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has slots.
+
+    Parsing and validation are CPU-bound per row. A large input already comes
+    in thousands of file splits and is left alone; only an input read as a
+    handful of splits is redistributed round-robin before the heavy
+    projection, so every core takes part.
+    """
+    slots = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= slots:
+        return raw
+    return raw.repartition(slots * 2)
+
+
 @dataclass(frozen=True)
 class SilverOutputs:
     measurements: DataFrame
@@ -80,7 +94,9 @@ class SilverBuild:
     Without ``stage`` every handle is lazy. With ``stage`` (a fresh folder, see
     :func:`gustlake.session.scratch_path`) the classified rows are written
     there once, so rule rejects, winners and superseded copies read parsed
-    columns instead of each parsing the raw text again.
+    columns instead of each parsing the raw text again; the winners, which
+    measurements, superseded copies and imputation rejects all start from,
+    are written there too.
     """
 
     def __init__(self, raw: DataFrame, roster: DataFrame, spec: FeedSpec, stage: str | None = None):
@@ -91,7 +107,7 @@ class SilverBuild:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return parse.conform_raw_columns(self.raw, self.spec)
+        return parse.conform_raw_columns(spread(self.raw), self.spec)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -103,7 +119,8 @@ class SilverBuild:
 
     @cached_property
     def validated(self) -> DataFrame:
-        validated = rules.with_validation_errors(self.parsed, self.spec, self.fleet_size)
+        # The rescued payload only feeds its rule; no output keeps it.
+        validated = rules.with_validation_errors(self.parsed, self.spec, self.fleet_size).drop("_rescued_data")
         if self.stage is None:
             return validated
         return materialize(validated, f"{self.stage}/classified")
@@ -118,7 +135,10 @@ class SilverBuild:
 
     @cached_property
     def winners(self) -> DataFrame:
-        return dedupe.latest_per_key(self.candidates, self.spec)
+        winners = dedupe.latest_per_key(self.candidates, self.spec)
+        if self.stage is None:
+            return winners
+        return materialize(winners, f"{self.stage}/winners")
 
     @cached_property
     def superseded(self) -> DataFrame:
