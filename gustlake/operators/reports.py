@@ -87,3 +87,25 @@ def restatements(before: DataFrame, after: DataFrame, spec: FeedSpec, tolerance:
         F.col(f"a_{power}").alias("power_before"),
         F.col(f"b_{power}").alias("power_after"),
     ).where(F.col("change").isNotNull())
+
+
+def fleet_availability(scored: DataFrame, roster: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Per window, how much of the fleet reported and how many turbines strayed.
+
+    ``scored`` is the summary with anomaly columns (one row per entity-window).
+    Only roster entities count; a reject-only id outside the roster is left out.
+    ``availability_pct`` is measured hours over measured plus missing hours.
+    """
+    ids = roster.select(F.col(spec.entity).cast("int").alias(spec.entity)).withColumn("_in_roster", F.lit(True))
+    fleet = scored.join(ids, spec.entity, "left").where(F.col("_in_roster"))
+    agg = fleet.groupBy("window_start", "window_end").agg(
+        F.count_if(F.col("observed_count") > 0).cast("bigint").alias("reporting_turbines"),
+        F.sum("observed_count").cast("bigint").alias("measured_hours"),
+        F.sum("gap_count").cast("bigint").alias("missing_hours"),
+        F.count_if(F.col("is_anomaly")).cast("bigint").alias("strayed_turbines"),
+    )
+    denominator = F.col("measured_hours") + F.col("missing_hours")
+    return agg.withColumn(
+        "availability_pct",
+        F.when(denominator > 0, F.round(F.col("measured_hours") / denominator * F.lit(100.0), 2)),
+    )

@@ -36,8 +36,8 @@ def build_gold(
     return GoldOutputs(summ, anomaly.power_anomalies(summ, spec, sigma))
 
 
-def combined(summary_df: DataFrame, anomalies: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Summary columns followed by the anomaly columns, one row per key."""
+def combined(scored: DataFrame, summary_columns: list[str]) -> DataFrame:
+    """Summary columns followed by the anomaly columns, from one scored summary."""
     extra = [
         anomaly.FARM_MEAN,
         anomaly.FARM_STD,
@@ -47,7 +47,4 @@ def combined(summary_df: DataFrame, anomalies: DataFrame, spec: FeedSpec) -> Dat
         "is_anomaly",
         "evaluation_status",
     ]
-    right = anomalies.select("window_start", spec.entity, *extra)
-    return summary_df.join(right, ["window_start", spec.entity], "inner").select(
-        *summary_df.columns, *extra
-    )
+    return scored.select(*summary_columns, *extra)

@@ -4,7 +4,8 @@ Each job takes a Spark session and the folder that holds ``turbine_raw``,
 ``turbine_roster`` and ``landing_lines`` (one Parquet dataset each), runs one
 step of the turbine pipeline over the whole tables and returns a DataFrame.
 Jobs that stand for a pipeline write also replace the named layer table and
-return that table read back.
+return that table read back. Like every entry point of the pipeline, a job
+pins the session time zone to UTC, so returned timestamps read as UTC.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from gustlake.plans import gold as gold_plan
 from gustlake.plans import pipeline
 from gustlake.plans import silver as silver_plan
 from gustlake.plans.silver import SilverBuild
-from gustlake.session import layer_root, scratch_path
+from gustlake.session import layer_root, scratch_path, use_utc
 from gustlake.sources import landing, tables
 from gustlake.streaming import ingest
 from gustlake.spec import TURBINES, FeedSpec
@@ -55,6 +56,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(table_path(folder, "turbine_raw"))
 
 
@@ -63,6 +65,7 @@ def read_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(table_path(folder, "landing_lines"))
 
 
@@ -75,15 +78,13 @@ def silver_build_for(spark: SparkSession, folder: str, spec: FeedSpec = SPEC, st
 # ---------------------------------------------------------------- parsing
 
 
-def _raw_with_codes(spark: SparkSession, folder: str, spec: FeedSpec = SPEC) -> tuple[DataFrame, SilverBuild]:
+def _raw_with_codes(spark: SparkSession, folder: str, spec: FeedSpec = SPEC) -> DataFrame:
     """The raw rows, original ten columns intact, alongside parsed values and codes."""
-    raw = read_raw(spark, folder)
     keep = {c: f"_in_{c}" for c in RAW_COLUMNS}
-    conformed = parse.conform_raw_columns(raw, spec, keep)
+    conformed = parse.conform_raw_columns(read_raw(spark, folder), spec, keep)
     parsed = parse.parse_typed_values(conformed, spec)
-    build = SilverBuild(raw, read_roster(spark, folder), spec)
-    validated = rules.with_validation_errors(parsed, spec, build.fleet_size)
-    return validated, build
+    fleet = rules.roster_size(read_roster(spark, folder), spec.entity)
+    return rules.with_validation_errors(parsed, spec, fleet)
 
 
 def _original_columns() -> list:
@@ -119,7 +120,7 @@ def expected_source_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rule_rows(spark: SparkSession, folder: str, code: str) -> DataFrame:
-    validated, _ = _raw_with_codes(spark, folder)
+    validated = _raw_with_codes(spark, folder)
     return validated.where(F.array_contains(ERRORS, code)).select(*_original_columns())
 
 
@@ -172,12 +173,12 @@ def rule_rescued_data_present(spark, folder):
 
 
 def collect_validation_errors(spark: SparkSession, folder: str) -> DataFrame:
-    validated, _ = _raw_with_codes(spark, folder)
+    validated = _raw_with_codes(spark, folder)
     return validated.select(*_original_columns(), ERRORS)
 
 
 def split_valid_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    validated, _ = _raw_with_codes(spark, folder)
+    validated = _raw_with_codes(spark, folder)
     route = F.when(F.size(ERRORS) == 0, F.lit("candidate")).otherwise(F.lit("rejected"))
     return validated.select(*_original_columns(), route.alias("route"))
 
@@ -402,6 +403,12 @@ def late_load_restatements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def fleet_daily_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: reporting turbines, measured and missing hours, availability, strays."""
+    scored = anomaly.score(_summary(spark, folder), SPEC)
+    return reports.fleet_availability(scored, read_roster(spark, folder), SPEC)
+
+
 # ---------------------------------------------------------------- landing files and tables
 
 

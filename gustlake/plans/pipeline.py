@@ -70,8 +70,8 @@ def write_gold(
 ) -> DataFrame:
     """Rebuild both gold tables from the silver tables read by name.
 
-    Returns every summary column followed by the anomaly columns, read back
-    from the written tables.
+    Returns every summary column followed by the anomaly columns. Both come
+    from one scoring pass over the written summary, so no join is needed.
     """
     layers.ensure(spark)
     s = read_silver(spark, layers)
@@ -80,8 +80,7 @@ def write_gold(
     written = tables.read_table(spark, layers.gold, gold_plan.SUMMARY_TABLE, layers.catalog)
     scored = anomaly.score(written, spec, sigma)
     tables.overwrite_table(scored.select(*anomaly.ANOMALY_COLUMNS), layers.gold, gold_plan.ANOMALY_TABLE, layers.catalog)
-    anomalies = tables.read_table(spark, layers.gold, gold_plan.ANOMALY_TABLE, layers.catalog)
-    return gold_plan.combined(written, anomalies, spec)
+    return gold_plan.combined(scored, written.columns)
 
 
 def run_end_to_end(

@@ -270,6 +270,14 @@ FINAL_SELECTS = {
     "bronze_row_accounting": "SELECT source_file, count(*) FILTER (WHERE k = 0) AS raw_rows, count(*) FILTER (WHERE k = 1) AS measurement_rows, "
     "count(*) FILTER (WHERE k = 2) AS reject_rows FROM (SELECT source_file, 0 AS k FROM turbine_raw UNION ALL "
     "SELECT source_file, 1 FROM measurements UNION ALL SELECT source_file, 2 FROM rejects) GROUP BY source_file",
+    "fleet_daily_availability": "SELECT window_start, window_end, "
+    "CAST(count(*) FILTER (WHERE observed_count > 0) AS BIGINT) AS reporting_turbines, "
+    "CAST(sum(observed_count) AS BIGINT) AS measured_hours, CAST(sum(gap_count) AS BIGINT) AS missing_hours, "
+    "CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS strayed_turbines, "
+    "CASE WHEN sum(observed_count) + sum(gap_count) > 0 THEN "
+    "round(sum(observed_count) / (sum(observed_count) + sum(gap_count)) * 100, 2) END AS availability_pct "
+    "FROM summary JOIN anomalies USING (window_start, window_end, turbine_id) "
+    "WHERE turbine_id IN (SELECT turbine_id FROM turbine_roster) GROUP BY window_start, window_end",
     "gold_build": "SELECT s.*, a.farm_mean_power_output_mw, a.farm_stddev_power_output_mw, a.lower_threshold_mw, a.upper_threshold_mw, "
     "a.z_score, a.is_anomaly, a.evaluation_status FROM summary s JOIN anomalies a USING (window_start, turbine_id)",
 }

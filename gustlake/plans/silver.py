@@ -9,8 +9,10 @@ Plan shape, per raw row:
 5. imputation: one window exchange on (entity, date) over winners only;
 6. gaps: per-entity runs over the measurements.
 
-Everything is lazy. :func:`write_silver` materialises the three tables and
-derives gaps from the written measurements, which also cuts the lineage.
+Without a stage folder everything is lazy. With one, the classified rows and
+the winners are written there once and read back, and
+:meth:`SilverBuild.staged_outputs` writes measurements and rejects and derives
+gaps from the written measurements; each write also cuts the lineage.
 """
 
 from __future__ import annotations
