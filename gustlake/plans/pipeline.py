@@ -16,7 +16,7 @@ from gustlake.operators import anomaly, gaps
 from gustlake.plans import gold as gold_plan
 from gustlake.plans import silver as silver_plan
 from gustlake.plans.silver import SilverBuild, SilverOutputs
-from gustlake.session import layer_root, scratch_path
+from gustlake.session import layer_root, remove_own_folder, scratch_path
 from gustlake.sources import tables
 from gustlake.spec import FeedSpec
 from gustlake.streaming import ingest
@@ -45,15 +45,19 @@ class Layers:
 def write_silver(spark: SparkSession, raw: DataFrame, roster: DataFrame, spec: FeedSpec, layers: Layers) -> SilverOutputs:
     """Rebuild the three silver tables from the whole raw history.
 
-    Classified rows are staged once; measurements and rejects are written
-    from them, and gaps are derived from the written measurements table.
+    Classified rows and winners are staged once in a scratch folder;
+    measurements and rejects are written from them, and gaps are derived from
+    the written measurements table. The scratch folder is removed once the
+    three tables are written.
     """
     layers.ensure(spark)
-    build = SilverBuild(raw, roster, spec, scratch_path(spark, "silver"))
+    stage = scratch_path(spark, "silver")
+    build = SilverBuild(raw, roster, spec, stage)
     tables.overwrite_table(build.measurements, layers.silver, silver_plan.MEASUREMENT_TABLE, layers.catalog)
     tables.overwrite_table(build.rejects, layers.silver, silver_plan.REJECT_TABLE, layers.catalog)
     written = tables.read_table(spark, layers.silver, silver_plan.MEASUREMENT_TABLE, layers.catalog)
     tables.overwrite_table(gaps.measurement_gaps(written, roster, spec), layers.silver, silver_plan.GAP_TABLE, layers.catalog)
+    remove_own_folder(spark, stage)
     return read_silver(spark, layers)
 
 

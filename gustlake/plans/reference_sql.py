@@ -308,6 +308,29 @@ FROM listing l ANTI JOIN loads USING (source_file, source_file_modified_at)
 """
 
 
+# Clean turbine-hours a full rebuild restates compared with a build of the
+# loads made before 2026-02-08: added, removed, or changed beyond 1e-9 relative.
+RESTATEMENTS_SQL = r"""
+SELECT coalesce(a.timestamp, b.timestamp) AS timestamp, coalesce(a.turbine_id, b.turbine_id) AS turbine_id,
+  CASE WHEN a.timestamp IS NULL THEN 'added' WHEN b.timestamp IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  a.power_output AS power_before, b.power_output AS power_after
+FROM ({before}) a FULL OUTER JOIN ({after}) b USING (timestamp, turbine_id)
+WHERE a.timestamp IS NULL OR b.timestamp IS NULL
+   OR abs(a.wind_speed - b.wind_speed) > 1e-9 * greatest(abs(a.wind_speed), abs(b.wind_speed))
+   OR abs(a.power_output - b.power_output) > 1e-9 * greatest(abs(a.power_output), abs(b.power_output))
+   OR least(abs(a.wind_direction - b.wind_direction) % 360, 360 - abs(a.wind_direction - b.wind_direction) % 360)
+      > 1e-9 * greatest(abs(a.wind_direction), abs(b.wind_direction))
+"""
+LOADED_BEFORE = "(SELECT * FROM turbine_raw WHERE ingestion_timestamp < TIMESTAMPTZ '2026-02-08 00:00:00+00')"
+
+
+def _restatements() -> str:
+    steps = PIPELINE_STEPS.replace("{hours}", "24").replace("{sigma}", "2.0")
+    pick = " SELECT timestamp, turbine_id, wind_speed, wind_direction, power_output FROM measurements"
+    before = steps.replace("FROM turbine_raw", "FROM " + LOADED_BEFORE) + pick
+    return RESTATEMENTS_SQL.replace("{before}", before).replace("{after}", steps + pick)
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement for one query."""
     hours, sigma = PARAMETERS.get(name, (24, 2.0))
@@ -318,4 +341,5 @@ def statement(name: str) -> str:
 def statements() -> dict[str, str]:
     out = {name: statement(name) for name in FINAL_SELECTS}
     out["changed_file_reingest"] = CHANGED_FILES_SQL
+    out["late_load_restatements"] = _restatements()
     return out

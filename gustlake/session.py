@@ -20,9 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; a fresh local one only when none is set."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="gustlake-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gustlake-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -52,6 +51,19 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created with :func:`scratch_path`.
+
+    Only paths under the checkpoint folder's ``gustlake`` area are accepted,
+    so a path from an argument, a setting or the data is never removed.
+    """
+    if not path.startswith(f"{checkpoint_root(spark)}/gustlake/"):
+        raise ValueError(f"not a scratch folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, as every entry point of the pipeline does."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
