@@ -22,23 +22,30 @@ def _step(spec: FeedSpec) -> Column:
     return F.make_dt_interval(hours=F.lit(spec.cadence_hours))
 
 
-def time_bounds(measurements: DataFrame, spec: FeedSpec) -> tuple[Column, Column]:
-    """The first and last clean reading time (NULL when empty).
+Bounds = tuple  # (first hour, last hour), both included
 
-    Both come from one scalar subquery over a single struct, so Spark runs the
-    global aggregate once however often the bounds are used.
+
+def time_bounds(measurements: DataFrame, spec: FeedSpec, bounds: Bounds | None = None) -> tuple[Column, Column]:
+    """The range of expected hours: explicit ``bounds``, else the clean readings' range.
+
+    The default is the farm-wide first and last clean reading (NULL when there
+    are none). Both come from one scalar subquery over a single struct, so
+    Spark runs the global aggregate once however often the bounds are used.
+    Explicit bounds keep one stray valid year from stretching the grid.
     """
-    bounds = measurements.agg(F.struct(F.min(spec.time).alias("lo"), F.max(spec.time).alias("hi"))).scalar()
-    return bounds.getField("lo"), bounds.getField("hi")
+    if bounds is not None:
+        return F.lit(bounds[0]).cast("timestamp"), F.lit(bounds[1]).cast("timestamp")
+    agg = measurements.agg(F.struct(F.min(spec.time).alias("lo"), F.max(spec.time).alias("hi"))).scalar()
+    return agg.getField("lo"), agg.getField("hi")
 
 
-def hour_spine(measurements: DataFrame, spec: FeedSpec) -> DataFrame:
+def hour_spine(measurements: DataFrame, spec: FeedSpec, bounds: Bounds | None = None) -> DataFrame:
     """Every cadence step from the first to the last clean reading, both included.
 
     Days are generated first and hours within each day second, so no single
     array spans the whole range.
     """
-    lo, hi = time_bounds(measurements, spec)
+    lo, hi = time_bounds(measurements, spec, bounds)
     spark = measurements.sparkSession
     one = spark.range(1).select(lo.alias("lo"), hi.alias("hi")).where(F.col("lo").isNotNull())
     days = one.select(
@@ -49,13 +56,15 @@ def hour_spine(measurements: DataFrame, spec: FeedSpec) -> DataFrame:
     return hours
 
 
-def expected_grid(measurements: DataFrame, roster: DataFrame, spec: FeedSpec) -> DataFrame:
+def expected_grid(
+    measurements: DataFrame, roster: DataFrame, spec: FeedSpec, bounds: Bounds | None = None
+) -> DataFrame:
     """Every (hour, roster entity) pair of the measured range.
 
     Each roster row expands its own hours, so the work spreads over the roster's
     partitions and no join of hours with entities is needed.
     """
-    lo, hi = time_bounds(measurements, spec)
+    lo, hi = time_bounds(measurements, spec, bounds)
     ids = roster.select(F.col(spec.entity).cast("int").alias(spec.entity))
     return ids.select(
         F.explode(F.sequence(lo, hi, _step(spec))).alias(spec.time), spec.entity
@@ -83,10 +92,14 @@ def _runs(measured: DataFrame, roster: DataFrame, lo: Column, hi: Column, spec:
     return runs.unionByName(silent).where(F.col("run.start") <= F.col("run.end"))
 
 
-def measurement_gaps(measurements: DataFrame, roster: DataFrame, spec: FeedSpec) -> DataFrame:
+def measurement_gaps(
+    measurements: DataFrame, roster: DataFrame, spec: FeedSpec, bounds: Bounds | None = None
+) -> DataFrame:
     """Every expected entity-hour with no clean measurement, recorded and never filled."""
-    lo, hi = time_bounds(measurements, spec)
+    lo, hi = time_bounds(measurements, spec, bounds)
     measured = measurements.select(spec.time, spec.entity)
+    if bounds is not None:
+        measured = measured.where(F.col(spec.time).between(lo, hi))
     runs = _runs(measured, roster, lo, hi, spec)
     hours = runs.select(
         spec.entity, F.explode(F.sequence("run.start", "run.end", _step(spec))).alias(spec.time)
