@@ -1,0 +1 @@
+"""Per-row column expressions: safe parsing of sensor text."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps of the cleaning and scoring pipeline."""

@@ -1,0 +1 @@
+"""Silver and gold builds, the whole pipeline, and ready-made jobs."""

@@ -1,0 +1 @@
+"""Landing files and catalog tables."""

@@ -1,0 +1 @@
+"""Checkpointed incremental ingest."""

@@ -24,10 +24,6 @@ def write(root, rel, lines, mtime=None, crlf=False):
     return path
 
 
-def by_line(rows):
-    return sorted(rows, key=lambda r: (r["source_file"], r["timestamp"] or "", r["turbine_id"] or ""))
-
-
 def test_fields_follow_header_names_and_odd_lines_are_rescued(spark, tmp_path):
     root = str(tmp_path)
     write(root, "/landing/data_group_1.csv", [HEADER, "2022-03-01 00:00:00,1,5,10,1.5", "", '2022-03-01 01:00:00,2,"7,5",10,1'])
