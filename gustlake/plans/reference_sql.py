@@ -8,6 +8,8 @@ statement reads the tables ``turbine_raw``, ``turbine_roster`` and
 
 from __future__ import annotations
 
+from gustlake.spec import RULE_CODES
+
 # The cleaned and summary layers, one common table expression per step.
 PIPELINE_STEPS = r"""
 WITH conformed AS (
@@ -199,20 +201,6 @@ RAW_COLUMNS = (
     "source_file_modified_at, in_ingestion_timestamp AS ingestion_timestamp, in_pipeline_run_id AS pipeline_run_id"
 )
 
-RULE_CODES = (
-    "invalid_timestamp",
-    "timestamp_not_on_hour",
-    "invalid_turbine_id",
-    "invalid_source_file",
-    "turbine_file_mismatch",
-    "invalid_wind_speed",
-    "wind_speed_out_of_range",
-    "invalid_wind_direction",
-    "wind_direction_out_of_range",
-    "invalid_power_output",
-    "power_output_out_of_range",
-    "rescued_data_present",
-)
 
 # Final selects over the steps above, one per query.
 FINAL_SELECTS = {
