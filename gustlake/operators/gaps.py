@@ -6,7 +6,7 @@ hours x fleet rows. Instead each entity's sorted measured hours give its gaps
 directly as runs between neighbours (``lag``/``lead`` over one per-entity
 window), plus a leading and a trailing run; entities that never report get
 the whole range. Only the gap hours themselves are ever generated. The
-range bounds are scalar subqueries: two numbers, computed once.
+range bounds are two numbers from one global aggregate, computed once.
 """
 
 from __future__ import annotations
@@ -29,14 +29,16 @@ def time_bounds(measurements: DataFrame, spec: FeedSpec, bounds: Bounds | None =
     """The range of expected hours: explicit ``bounds``, else the clean readings' range.
 
     The default is the farm-wide first and last clean reading (NULL when there
-    are none). Both come from one scalar subquery over a single struct, so
-    Spark runs the global aggregate once however often the bounds are used.
-    Explicit bounds keep one stray valid year from stretching the grid.
+    are none). Both come from one global aggregate, run here once: a partial
+    min and max per task and two values to the driver. The bounds are used in
+    several places of the gap plan, and as scalar subqueries Catalyst would
+    scan the measurements once per use. Explicit bounds keep one stray valid
+    year from stretching the grid, and skip that scan.
     """
-    if bounds is not None:
-        return F.lit(bounds[0]).cast("timestamp"), F.lit(bounds[1]).cast("timestamp")
-    agg = measurements.agg(F.struct(F.min(spec.time).alias("lo"), F.max(spec.time).alias("hi"))).scalar()
-    return agg.getField("lo"), agg.getField("hi")
+    if bounds is None:
+        row = measurements.agg(F.min(spec.time).alias("lo"), F.max(spec.time).alias("hi")).first()
+        bounds = (row["lo"], row["hi"])
+    return F.lit(bounds[0]).cast("timestamp"), F.lit(bounds[1]).cast("timestamp")
 
 
 def hour_spine(measurements: DataFrame, spec: FeedSpec, bounds: Bounds | None = None) -> DataFrame:
