@@ -31,7 +31,7 @@ def tumbling(ts: str, hours: int) -> Column:
     return F.window(F.col(ts), f"{hours} hours")
 
 
-def _keys(df: DataFrame, spec: FeedSpec, hours: int) -> list[Column]:
+def _keys(spec: FeedSpec, hours: int) -> list[Column]:
     return [tumbling(spec.time, hours).alias("w"), F.col(spec.entity).cast("int").alias(spec.entity)]
 
 
@@ -40,7 +40,7 @@ def _tagged(measurements, rejects, gaps, spec: FeedSpec, hours: int, power: str)
     if measurements is not None:
         parts.append(
             measurements.select(
-                *_keys(measurements, spec, hours),
+                *_keys(spec, hours),
                 F.lit(MEASURED).alias(KIND),
                 F.col(power).cast("double").alias("power"),
             )
@@ -52,11 +52,11 @@ def _tagged(measurements, rejects, gaps, spec: FeedSpec, hours: int, power: str)
         else:
             kind = F.lit(REJECTED)
         parts.append(
-            keyed.select(*_keys(keyed, spec, hours), kind.alias(KIND), F.lit(None).cast("double").alias("power"))
+            keyed.select(*_keys(spec, hours), kind.alias(KIND), F.lit(None).cast("double").alias("power"))
         )
     if gaps is not None:
         parts.append(
-            gaps.select(*_keys(gaps, spec, hours), F.lit(GAP).alias(KIND), F.lit(None).cast("double").alias("power"))
+            gaps.select(*_keys(spec, hours), F.lit(GAP).alias(KIND), F.lit(None).cast("double").alias("power"))
         )
     out = parts[0]
     for p in parts[1:]:
