@@ -64,6 +64,15 @@ def latest_per_key(candidates: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def superseded_copies(candidates: DataFrame, winners: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Every candidate copy except one instance of its group's winner, repeats kept."""
+    """Every candidate copy except one instance of its group's winner, repeats kept.
+
+    Only keys that arrived more than once can have losing copies, and the
+    winners already carry that count. A semi-join to those keys (broadcast
+    once adaptive execution has measured them, else a shuffle join with skew
+    splitting) keeps the ``EXCEPT ALL`` to the duplicated keys alone.
+    """
     cols = version_columns(spec)
-    return candidates.select(*cols).exceptAll(winners.select(*cols))
+    keys = [spec.time, spec.entity]
+    repeated = winners.where(F.col("duplicate_count") > 1)
+    copies = candidates.select(*cols).join(repeated.select(*keys), keys, "left_semi")
+    return copies.exceptAll(repeated.select(*cols))

@@ -98,7 +98,7 @@ class SilverBuild:
     there once, so rule rejects, winners and superseded copies read parsed
     columns instead of each parsing the raw text again; the winners, which
     measurements, superseded copies and imputation rejects all start from,
-    are written there too.
+    and the imputed winners are written there too.
     """
 
     def __init__(self, raw: DataFrame, roster: DataFrame, spec: FeedSpec, stage: str | None = None):
@@ -153,7 +153,10 @@ class SilverBuild:
 
     @cached_property
     def imputed(self) -> DataFrame:
-        return impute.impute_and_flag(self.winners, self.spec)
+        imputed = impute.impute_and_flag(self.winners, self.spec)
+        if self.stage is None:
+            return imputed
+        return materialize(imputed, f"{self.stage}/imputed")
 
     @cached_property
     def _checked(self) -> tuple[DataFrame, DataFrame]:
