@@ -65,3 +65,56 @@ def test_explicit_bounds_limit_the_grid(spark):
     got = sorted((naive(r["timestamp"]).hour, r["turbine_id"]) for r in gaps.measurement_gaps(m, roster, TURBINES, bounds).collect())
     assert got == sorted([(1, 1), (2, 1), (0, 2), (1, 2), (2, 2), (3, 2)])
     assert gaps.hour_spine(m, TURBINES, bounds).count() == 4
+
+
+def _present_then_value(value):
+    # With reverse=True: non-NULL before NULL, then greatest first.
+    return (value is not None, "" if value is None else value)
+
+
+copies = st.lists(
+    st.tuples(
+        st.sampled_from(["2022-03-01 00:00:00", "2022-03-01 01:00:00"]),
+        st.sampled_from(["1", "2", " 1 "]),
+        st.sampled_from(["5", "6", "", None]),
+        st.one_of(st.none(), st.integers(0, 2)),
+        st.one_of(st.none(), st.integers(0, 2)),
+        st.sampled_from(["/l/data_group_1.csv", "/l/old_data_group_1.csv"]),
+    ),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(copies)
+def test_latest_copy_and_superseded_match_a_sort(spark, rows):
+    from gustlake.plans.silver import SilverBuild
+
+    from .helpers import raw_rows
+
+    def stamp(hour):
+        return None if hour is None else utc(2022, 3, 1, 3 + hour)
+
+    raw = raw_rows(
+        spark,
+        [(ts, ident, ws, "10", "1", path, stamp(ing), None, stamp(mod)) for ts, ident, ws, ing, mod, path in rows],
+    )
+    build = SilverBuild(raw, spark.range(1, 3).withColumnRenamed("id", "turbine_id"), TURBINES)
+    winners = {
+        (naive(r["timestamp"]).hour, r["turbine_id"]): (r["raw_turbine_id"], r["raw_wind_speed"], r["source_file"], r["duplicate_count"])
+        for r in build.winners.collect()
+    }
+    groups = {}
+    for ts, ident, ws, ing, mod, path in rows:
+        key = (int(ts[11:13]), int(ident.strip()))
+        ingested = stamp(ing) or TURBINES.as_of
+        order = [ingested.timestamp(), stamp(mod).timestamp() if mod is not None else None, path, ts, ident, ws, "10", "1"]
+        groups.setdefault(key, []).append((order, (ident, ws, path)))
+    expected = {}
+    for key, items in groups.items():
+        ranked = sorted(items, key=lambda item: [_present_then_value(v) for v in item[0]], reverse=True)
+        top = ranked[0][1]
+        expected[key] = (*top, len(items))
+    assert winners == expected
+    assert build.superseded.count() == sum(len(v) - 1 for v in groups.values())
