@@ -5,7 +5,6 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from gustlake.operators import gaps, impute
 from gustlake.spec import TURBINES
