@@ -319,6 +319,30 @@ def _restatements() -> str:
     return RESTATEMENTS_SQL.replace("{before}", before).replace("{after}", steps + pick)
 
 
+# Landing data lines that carry data the five fields cannot hold: a field
+# count (commas outside quoted segments, plus one) unlike the header's, or a
+# header naming another column.
+RESCUED_LINES_SQL = r"""
+WITH l AS (
+  SELECT source_file, line_no, regexp_replace(line, '\r$', '') AS text FROM landing_lines
+),
+h AS (
+  SELECT source_file, string_split(replace(text, '"', ''), ',') AS header FROM l WHERE line_no = 1
+),
+d AS (
+  SELECT source_file, line_no, regexp_replace(text, '"[^"]*"', '', 'g') AS bare FROM l
+  WHERE line_no > 1 AND length(text) > 0
+)
+SELECT d.source_file, d.line_no,
+  coalesce(
+    len(h.header) <> 1 + length(d.bare) - length(replace(d.bare, ',', ''))
+    OR len(list_filter(h.header, lambda x: x NOT IN
+         ('timestamp', 'turbine_id', 'wind_speed', 'wind_direction', 'power_output'))) > 0,
+    true) AS rescued
+FROM d LEFT JOIN h USING (source_file)
+"""
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement for one query."""
     hours, sigma = PARAMETERS.get(name, (24, 2.0))
@@ -330,4 +354,5 @@ def statements() -> dict[str, str]:
     out = {name: statement(name) for name in FINAL_SELECTS}
     out["changed_file_reingest"] = CHANGED_FILES_SQL
     out["late_load_restatements"] = _restatements()
+    out["rescue_unexpected_data"] = RESCUED_LINES_SQL
     return out
