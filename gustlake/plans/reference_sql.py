@@ -343,6 +343,15 @@ FROM d LEFT JOIN h USING (source_file)
 """
 
 
+# The raw table unchanged, every row as often as it occurs.
+RAW_TABLE_SQL = """
+SELECT timestamp, turbine_id, wind_speed, wind_direction, power_output, _rescued_data, source_file,
+       timezone('UTC', source_file_modified_at) AS source_file_modified_at,
+       timezone('UTC', ingestion_timestamp) AS ingestion_timestamp, pipeline_run_id
+FROM turbine_raw
+"""
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement for one query."""
     hours, sigma = PARAMETERS.get(name, (24, 2.0))
@@ -355,4 +364,6 @@ def statements() -> dict[str, str]:
     out["changed_file_reingest"] = CHANGED_FILES_SQL
     out["late_load_restatements"] = _restatements()
     out["rescue_unexpected_data"] = RESCUED_LINES_SQL
+    out["table_scan"] = RAW_TABLE_SQL
+    out["stream_append_sink"] = RAW_TABLE_SQL
     return out
