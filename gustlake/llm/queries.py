@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.llm import quality
+from gustlake.llm.near_duplicates import near_duplicates
+from gustlake.llm.packing import pack
 from gustlake.llm.staging import staged
 
 
@@ -21,3 +23,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         kept.alias("kept"),
         probability.alias("quality"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one of each group stays."""
+    groups = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return groups.select(
+        F.col("id").alias("doc_id"),
+        "n_shingles",
+        F.col("component").alias("component_id"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -8,6 +8,7 @@ over code points. Hashes are 64 bits wide.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,20 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
+def pieces(batches: Iterable[pa.RecordBatch], text_col: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of text, so that what is computed from one stays small.
+
+    A text is never cut: one that is longer than `size` makes a batch alone.
+    """
+    for batch in batches:
+        ends = text_bytes(batch[text_col])[1]
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Every word of every text; no word crosses from one text into the next."""
     if len(data) == 0:
@@ -95,6 +110,15 @@ def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     return mix((sums[words.end] - sums[words.start]) * _powers(_BASE, len(data))[words.start])
 
 
+def as_binary(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A binary array whose i-th item holds the bytes of values[first[i] : first[i + 1]]."""
+    values = np.ascontiguousarray(values)
+    ends = (first * values.itemsize).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)]
+    ).cast(pa.binary())
+
+
 def byte_values(data: np.ndarray) -> np.ndarray:
     """A random 64-bit value for each byte, for `rolling`."""
     return _BYTE_VALUES[data]
