@@ -224,3 +224,13 @@ def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
         .select(F.least("stray", "id").alias("a"), F.greatest("stray", "id").alias("b"))
         .distinct()
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each component: that with its smallest id. Rows without an id all stay."""
+    groups = staged(near_duplicates(docs, id_col, text_col).select(F.col("id").alias(id_col), "component").where("component is not null"))
+    copies = groups.where(F.col(id_col) != F.col("component")).select(id_col).distinct()
+    kept = docs.join(copies, id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    if groups.groupBy(id_col).count().where("count > 1").isEmpty():
+        return kept
+    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).union(kept.where(F.col(id_col).isNull()))

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustlake.llm import quality
+from gustlake.llm.decontamination import find_passages
 from gustlake.llm.near_duplicates import near_duplicates
 from gustlake.llm.packing import pack
+from gustlake.llm.pseudonyms import pseudonym_key, with_pseudonyms
 from gustlake.llm.staging import staged
+from gustlake.llm.warc import page_id, read_archives, write_archives
+from gustlake.session import scratch_path
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +43,34 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    return find_passages(
+        spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with personal data replaced, and how many values that were.
+
+    The key comes from the setting gustlake.pseudonyms.key; without one, a public key stands in, which
+    links equal values but hides them from nobody who knows this library.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    changed = docs.select("doc_id", with_pseudonyms(pseudonym_key(spark), F.col("text")).alias("changed"))
+    return changed.select("doc_id", "changed.text", "changed.n_replaced")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back, and say how each page was stored."""
+    archives = scratch_path(spark, "archives")
+    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
+    return read_archives(spark, archives, with_payload=False).select(
+        page_id("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id("refers_to").alias("refers_to"),
+    )
