@@ -7,8 +7,10 @@ document's component is what links reach from it.
 1. Documents with equal sets form a class, and only one of each class goes on.
 2. Classes that agree on all values of a MinHash band share a bucket. Each bucket's members are
    compared with one of them, its head, which joins groups of copies at a cost in proportion to their
-   size. Only pairs that this leaves in different components are then compared as well, so that no
-   link is missed and no group is ever expanded into all its pairs.
+   size. Members that this leaves outside their head's component are strays, and may still have links
+   to others. In a small bucket a stray is compared with every member. In a large one, which may hold a
+   group of many thousand, it is compared only with those that share one of its rarest shingles: by the
+   prefix filter (Chaudhuri et al., 2006), no other can be similar enough.
 3. A pair's signatures are compared a few values at a time. It is dropped once the posterior
    probability of a similarity at or over the threshold is below the chosen miss probability.
 4. What survives is decided on the full sets.
@@ -24,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustlake.llm.graph import components
@@ -36,6 +38,8 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 #: Of all pairs at the threshold, the share that the comparison of signatures may drop.
 MISS_PROBABILITY = 1e-5
+#: Buckets of up to so many members are small.
+SMALL_BUCKET = 16
 COMPARED_AT_ONCE = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -190,8 +194,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = prints.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").select(
         "id", "n_shingles", F.explode("buckets").alias("bucket")
     )
-    heads = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    members = staged(buckets.join(heads.drop("last"), "bucket"))
+    heads = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last"), F.count("*").alias("size"))
+    members = staged(buckets.join(heads.where("head < last").drop("last"), "bucket"))
     sets = staged(
         texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
             _full_sets, f"id {kind}, signature binary, shingles binary"
@@ -199,7 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
     links = staged(_linked(members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), sets))
-    links = staged(links.union(_linked(_still_apart(members, components(links)), sets)))
+    links = staged(links.union(_linked(_still_apart(members, components(links), sets), sets)))
     roots = components(links)
     return (
         prints.join(classes, ["set_hash", "n_shingles"], "left")
@@ -208,22 +212,55 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of a bucket that its head has not joined, and whose sizes allow enough similarity."""
+def _still_apart(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of strays and other members of their buckets that may be similar and aren't yet joined."""
     for name in ("id", "head"):
         found = roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
         members = members.join(found, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
-    members = staged(members.where("id <> head"))
-    strays = members.where("id_root <> head_root").select(
-        "bucket", F.col("id").alias("stray"), F.col("id_root").alias("stray_root"), F.col("n_shingles").alias("n")
+    members = staged(members.withColumn("is_stray", F.col("id_root") != F.col("head_root")))
+    small, large = members.where(F.col("size") <= SMALL_BUCKET), members.where(F.col("size") > SMALL_BUCKET)
+
+    def pairs(strays: DataFrame, others: DataFrame, key: str, bound: Column) -> DataFrame:
+        strays = strays.select(key, *(F.col(c).alias(f"stray_{c}") for c in strays.columns if c != key))
+        fit = 100 * F.least("stray_n_shingles", "n_shingles") >= SIMILARITY_PERCENT * F.greatest("stray_n_shingles", "n_shingles")
+        return (
+            strays.join(others, key)
+            .where((F.col("stray_id_root") != F.col("id_root")) & fit & bound)
+            .select(F.least("stray_id", "id").alias("a"), F.greatest("stray_id", "id").alias("b"))
+        )
+
+    columns = ["id", "id_root", "n_shingles"]
+    near = pairs(small.where("is_stray").select("bucket", *columns), small.where("id <> head").select("bucket", *columns), "bucket", F.lit(True))
+
+    crowd = large.groupBy(*columns).agg(F.max("is_stray").alias("is_stray"))
+    held = crowd.join(sets.select("id", "shingles"), "id").mapInArrow(
+        _one_by_one, ", ".join(f"{name} {kind}" for name, kind in crowd.dtypes) + ", shingle long"
     )
-    small, large = F.least("n", "n_shingles"), F.greatest("n", "n_shingles")
-    return (
-        strays.join(members, "bucket")
-        .where((F.col("stray_root") != F.col("id_root")) & (100 * small >= SIMILARITY_PERCENT * large))
-        .select(F.least("stray", "id").alias("a"), F.greatest("stray", "id").alias("b"))
-        .distinct()
+    # Only shingles that several components hold can be shared by a pair that is still apart.
+    held = staged(held)
+    foreign = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id_root").alias("low"), F.max("id_root").alias("high"))
+    shared = staged(held.join(foreign.where("low < high").select("shingle", "holders"), "shingle"))
+    own = Window.partitionBy("id")
+    ranked = shared.where("is_stray").withColumn(
+        "place", F.col("n_shingles") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle"))
     )
+    # Of n shingles, at least one of the first n - o + 1 is shared if o are.
+    overlap = F.ceil(SIMILARITY_PERCENT * (F.col("stray_n_shingles") + F.col("n_shingles")) / (100 + SIMILARITY_PERCENT))
+    first = F.col("stray_place") <= F.col("stray_n_shingles") - overlap + 1
+    rare = ranked.where(F.col("place") <= F.col("n_shingles") * (100 - SIMILARITY_PERCENT) / 100 + 1)
+    far = pairs(rare.select("shingle", "place", *columns), shared.select("shingle", *columns), "shingle", first)
+    return near.union(far).distinct()
+
+
+def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each document."""
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            part = batch.slice(at, 256)
+            counts = [len(x.as_buffer()) // 8 for x in part["shingles"]]
+            rows = part.drop_columns(["shingles"]).take(pa.array(np.repeat(np.arange(len(part)), counts)))
+            values = np.frombuffer(b"".join(part["shingles"].to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(values)], [*rows.schema.names, "shingle"])
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
