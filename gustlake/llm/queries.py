@@ -7,13 +7,26 @@ from pyspark.sql import functions as F
 
 from gustlake.llm import quality
 from gustlake.llm.decontamination import find_passages
+from gustlake.llm.earlier_matches import without_earlier_matches
+from gustlake.llm.licenses import find_notices
 from gustlake.llm.near_duplicates import near_duplicates
 from gustlake.llm.packing import pack
 from gustlake.llm.pseudonyms import pseudonym_key, with_pseudonyms
+from gustlake.llm.repeated_passages import without_repeated_passages
 from gustlake.llm.staging import staged
+from gustlake.llm.urls import judge_urls
 from gustlake.llm.warc import page_id, read_archives, write_archives
 from gustlake.session import scratch_path
 
+#: Sites whose pages are known to be wanted or not; the longest rule that fits a URL decides.
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, posterior quality and verdict of every document."""
@@ -74,3 +87,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         page_id("refers_to").alias("refers_to"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule if any."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), SITE_RULES)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold the notice of which license."""
+    return find_notices(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages that occur elsewhere too, and a checksum of the rest."""
+    kept = without_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def earlier_matches_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document an earlier one has too, and a checksum of the rest."""
+    kept = without_earlier_matches(spark.read.parquet(f"{folder}/documents.parquet"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
