@@ -36,8 +36,9 @@ def time_bounds(measurements: DataFrame, spec: FeedSpec, bounds: Bounds | None =
     year from stretching the grid, and skip that scan.
     """
     if bounds is None:
-        row = measurements.agg(F.min(spec.time).alias("lo"), F.max(spec.time).alias("hi")).first()
-        bounds = (row["lo"], row["hi"])
+        # As numbers: a Python time would pass through the driver's zone and lose an hour when its clocks change.
+        ends = (F.unix_micros(end(spec.time)) for end in (F.min, F.max))
+        return tuple(F.timestamp_micros(F.lit(micros).cast("long")) for micros in measurements.agg(*ends).first())
     return F.lit(bounds[0]).cast("timestamp"), F.lit(bounds[1]).cast("timestamp")
 
 
@@ -58,17 +59,22 @@ def hour_spine(measurements: DataFrame, spec: FeedSpec, bounds: Bounds | None =
     return hours
 
 
+def _spread_ids(roster: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The roster's ids over all shuffle partitions: few and small rows, of which each grows to many."""
+    partitions = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return roster.select(F.col(spec.entity).cast("int").alias(spec.entity)).repartition(partitions, spec.entity)
+
+
 def expected_grid(
     measurements: DataFrame, roster: DataFrame, spec: FeedSpec, bounds: Bounds | None = None
 ) -> DataFrame:
     """Every (hour, roster entity) pair of the measured range.
 
-    Each roster row expands its own hours, so the work spreads over the roster's
-    partitions and no join of hours with entities is needed.
+    Each roster row expands its own hours, so no join of hours with entities is
+    needed, and the roster is spread first, so no task makes the whole grid.
     """
     lo, hi = time_bounds(measurements, spec, bounds)
-    ids = roster.select(F.col(spec.entity).cast("int").alias(spec.entity))
-    return ids.select(
+    return _spread_ids(roster, spec).select(
         F.explode(F.sequence(lo, hi, _step(spec))).alias(spec.time), spec.entity
     )
 
@@ -86,7 +92,7 @@ def _runs(measured: DataFrame, roster: DataFrame, lo: Column, hi: Column, spec:
     runs = neighbours.select(ent, F.explode(F.array_compact(F.array(leading, after))).alias("run"))
     reported = measured.select(spec.entity).distinct()
     silent = (
-        roster.select(F.col(spec.entity).cast("int").alias(spec.entity))
+        _spread_ids(roster, spec)
         .join(reported, spec.entity, "left_anti")
         .where(lo.isNotNull())
         .select(spec.entity, F.struct(lo.alias("start"), hi.alias("end")).alias("run"))
@@ -111,5 +117,35 @@ def measurement_gaps(
         utc_date(spec.time).alias("measurement_date"),
         F.col(spec.entity).cast("int").alias(spec.entity),
         F.lit(spec.gap_reason).alias("missing_reason"),
-        F.lit(spec.as_of).alias("gap_detected_at"),
+        F.lit(spec.as_of).cast("timestamp").alias("gap_detected_at"),
+    )
+
+
+def outages(measurements: DataFrame, rejects: DataFrame, roster: DataFrame, spec: FeedSpec, power: str = "power_output") -> DataFrame:
+    """Each unbroken run of missing hours, with what arrived meanwhile and the energy probably lost.
+
+    A missing hour loses what the farm's turbines made on average in that hour.
+    Rejected rows are counted per entity-hour first, so a gateway that keeps
+    re-sending bad rows adds one row per hour to the join.
+    """
+    lo, hi = time_bounds(measurements, spec)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(spec.time) / 3600) * 3600).alias(spec.time)
+    missing = _runs(measurements.select(spec.time, spec.entity), roster, lo, hi, spec).select(
+        F.col(spec.entity).cast("int").alias(spec.entity), "run", F.explode(F.sequence("run.start", "run.end", _step(spec))).alias(spec.time)
+    )
+    bad = rejects.groupBy(spec.entity, hour).agg(F.count("*").alias("rejected_rows"))
+    farm = measurements.groupBy(spec.time).agg(F.avg(power).alias("lost"))
+    rows = missing.join(bad, [spec.entity, spec.time], "left").join(farm, spec.time, "left")
+    return rows.groupBy(spec.entity, "run").agg(
+        F.count("*").alias("missing_hours"),
+        F.coalesce(F.sum("rejected_rows"), F.lit(0)).alias("rejected_rows"),
+        F.coalesce(F.sum("lost"), F.lit(0.0)).alias("lost_energy_mwh"),
+    ).select(
+        spec.entity,
+        F.col("run.start").alias("outage_start"),
+        (F.col("run.end") + _step(spec)).alias("outage_end"),
+        "missing_hours",
+        (F.col("run.end") == hi).alias("is_ongoing"),
+        "rejected_rows",
+        "lost_energy_mwh",
     )

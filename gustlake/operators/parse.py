@@ -6,43 +6,40 @@ column a downstream query does not use straight down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gustlake.functions import text
 from gustlake.spec import FeedSpec
 
-LINEAGE_COLUMNS = ("source_file", "_rescued_data", "ingestion_timestamp", "source_file_modified_at")
-_LINEAGE_TYPES = {
-    "source_file": "string",
-    "_rescued_data": "string",
-    "ingestion_timestamp": "timestamp",
-    "source_file_modified_at": "timestamp",
-}
-
-
-def _present_or_null(df: DataFrame, name: str, dtype: str) -> Column:
-    if name in df.columns:
-        return F.col(name).cast(dtype)
-    return F.lit(None).cast(dtype)
+LINEAGE = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("_rescued_data", T.StringType()),
+        T.StructField("ingestion_timestamp", T.TimestampType()),
+        T.StructField("source_file_modified_at", T.TimestampType()),
+    ]
+)
 
 
 def conform_raw_columns(raw: DataFrame, spec: FeedSpec, keep: dict[str, str] | None = None) -> DataFrame:
     """Rename the text fields to ``raw_*`` and keep the lineage columns.
 
-    A column the raw table lacks becomes NULL. A NULL or absent
+    The rows are fitted to a declared schema, so a column the raw table lacks
+    becomes NULL and every other column is dropped, except those named in
+    ``keep`` (source name to output name), which pass through unchanged for
+    reports that return the raw rows themselves. A NULL or absent
     ``ingestion_timestamp`` becomes the run's as-of time, so backfilled rows
-    still order against regular loads. Every other column is dropped, except
-    those named in ``keep`` (source name to output name), which pass through
-    unchanged for reports that return the raw rows themselves.
+    still order against regular loads.
     """
-    fields = [_present_or_null(raw, f, "string").alias(f"raw_{f}") for f in spec.raw_fields]
-    lineage = [_present_or_null(raw, c, _LINEAGE_TYPES[c]).alias(c) for c in LINEAGE_COLUMNS]
-    kept = [F.col(src).alias(dst) for src, dst in (keep or {}).items()]
-    conformed = raw.select(*fields, *lineage, *kept)
-    return conformed.withColumn(
-        "ingestion_timestamp", F.coalesce(F.col("ingestion_timestamp"), F.lit(spec.as_of))
-    )
+    keep = keep or {}
+    readings = [T.StructField(f, T.StringType()) for f in spec.raw_fields]
+    copies = [T.StructField(dst, raw.schema[src].dataType) for src, dst in keep.items()]
+    layout = T.StructType([*readings, *LINEAGE.fields, *copies])
+    conformed = raw.withColumns({dst: F.col(src) for src, dst in keep.items()}).to(layout)
+    loaded = F.coalesce("ingestion_timestamp", F.lit(spec.as_of).cast("timestamp"))
+    return conformed.withColumnsRenamed({f: f"raw_{f}" for f in spec.raw_fields}).withColumn("ingestion_timestamp", loaded)
 
 
 def parse_typed_values(conformed: DataFrame, spec: FeedSpec) -> DataFrame:

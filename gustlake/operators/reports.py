@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustlake.operators.impute import lower_median
 from gustlake.operators.rules import ERRORS
 from gustlake.spec import CIRCULAR_MEAN, FeedSpec
 
@@ -109,3 +110,46 @@ def fleet_availability(scored: DataFrame, roster: DataFrame, spec: FeedSpec) ->
         "availability_pct",
         F.when(denominator > 0, F.round(F.col("measured_hours") / denominator * F.lit(100.0), 2)),
     )
+
+
+def resend_profile(parsed: DataFrame, spec: FeedSpec, arrived: str) -> DataFrame:
+    """Per entity and source file: how often each reading was sent, and how late.
+
+    ``parsed`` holds every raw row with its parsed time and id, and in
+    ``arrived`` the time at which it was loaded, if known.
+    """
+    hours = lambda micros: micros / F.lit(3.6e9)
+    sent = parsed.where(F.col(spec.time).isNotNull() & F.col(spec.entity).isNotNull()).select(
+        spec.entity, "source_file", spec.time, F.unix_micros(arrived).alias("at"), F.unix_micros(spec.time).alias("read")
+    )
+    readings = sent.groupBy(spec.entity, "source_file", spec.time).agg(
+        F.count("*").alias("copies"),
+        F.count("at").alias("timed"),
+        F.sum(F.col("at") - F.col("read")).alias("delay"),
+        F.max(F.col("at") - F.col("read")).alias("longest"),
+        (F.max("at") - F.min("at")).alias("resend"),
+    )
+    return readings.groupBy(spec.entity, "source_file").agg(
+        F.count("*").alias("readings"),
+        F.sum("copies").alias("copies"),
+        F.count_if(F.col("copies") > 1).alias("resent_readings"),
+        F.max("copies").alias("max_copies"),
+        hours(F.sum(F.col("delay").cast("double")) / F.nullif(F.sum("timed"), F.lit(0))).alias("avg_delay_hours"),
+        hours(F.max("longest")).alias("max_delay_hours"),
+        hours(F.max("resend")).alias("max_resend_hours"),
+    )
+
+
+def curve_performance(measurements: DataFrame, spec: FeedSpec, wind: str = "wind_speed", power: str = "power_output") -> DataFrame:
+    """Each entity-day's energy against what the entity's own power curve gives for that day's wind.
+
+    The curve is the lower median power in each band of 1 m/s, over the
+    entity's whole history; filled-in values take no part.
+    """
+    filled = F.col(spec.measure(wind).imputed_flag) | F.col(spec.measure(power).imputed_flag)
+    hours = measurements.where(~filled).select(spec.entity, "measurement_date", F.floor(wind).alias("band"), power)
+    curve = hours.groupBy(spec.entity, "band").agg(lower_median(power).alias("usual"))
+    days = hours.join(curve, [spec.entity, "band"]).groupBy(spec.entity, "measurement_date").agg(
+        F.count("*").alias("measured_hours"), F.sum(power).alias("actual_mwh"), F.sum("usual").alias("expected_mwh")
+    )
+    return days.withColumn("performance_ratio", F.col("actual_mwh") / F.nullif("expected_mwh", F.lit(0.0)))

@@ -80,6 +80,7 @@ def rule_table(spec: FeedSpec, fleet_size: Column) -> list[tuple[str, Column]]:
 
 
 def rule_condition(spec: FeedSpec, fleet_size: Column, code: str) -> Column:
+    """When the rule with this code fires."""
     for name, cond in rule_table(spec, fleet_size):
         if name == code:
             return cond

@@ -130,5 +130,33 @@ def power_summary(aligned: DataFrame, spec: FeedSpec, hours: int | None = None)
         *COUNT_COLUMNS,
         completeness.alias("completeness_pct"),
         *STAT_COLUMNS,
-        F.lit(spec.as_of).alias("created_at"),
+        F.lit(spec.as_of).cast("timestamp").alias("created_at"),
+    )
+
+
+def roll_up(daily: DataFrame, spec: FeedSpec, hours: int) -> DataFrame:
+    """The summary over longer windows, from a summary over windows that divide them.
+
+    Counts, means and deviations of the parts are enough to give those of all
+    single readings, so the measurements aren't read again.
+    """
+    n, mean, spread = F.col("observed_count"), F.col("avg_power_output_mw"), F.col("stddev_power_output_mw")
+    squares = F.coalesce((n - 1) * spread * spread, F.lit(0.0)) + n * mean * mean
+    total = daily.groupBy(tumbling("window_start", hours).alias("w"), spec.entity).agg(
+        *(F.sum(c).cast("int").alias(c) for c in COUNT_COLUMNS),
+        F.min("min_power_output_mw").alias("min_power_output_mw"),
+        F.max("max_power_output_mw").alias("max_power_output_mw"),
+        (F.sum(n * mean) / F.nullif(F.sum(n), F.lit(0))).alias("avg_power_output_mw"),
+        F.sum(squares).alias("squares"),
+    )
+    variance = (F.col("squares") - n * mean * mean) / (n - 1)
+    return power_summary(
+        total.select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "*",
+            F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("stddev_power_output_mw"),
+        ),
+        spec,
+        hours,
     )

@@ -11,6 +11,7 @@ pins the session time zone to UTC, so returned timestamps read as UTC.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,13 @@ RAW_COLUMNS = (
 LAYERS = pipeline.Layers()
 BRONZE, SILVER, GOLD = LAYERS.bronze, LAYERS.silver, LAYERS.gold
 RAW_TABLE = LAYERS.raw_table
-SPEC = TURBINES
+# A fixed run, so that a step that is explored twice gives the same rows.
+SPEC = TURBINES.with_options(run_id="run-0001", as_of=datetime(2026, 3, 1, tzinfo=timezone.utc))
+
+
+def session_layers(spark: SparkSession) -> pipeline.Layers:
+    """The layers these jobs write: scratch tables that last as long as the session."""
+    return replace(LAYERS, location=layer_root(spark))
 
 
 def _layers(spark: SparkSession, *namespaces: str) -> None:
@@ -78,13 +85,16 @@ def silver_build_for(spark: SparkSession, folder: str, spec: FeedSpec = SPEC, st
 # ---------------------------------------------------------------- parsing
 
 
-def _raw_with_codes(spark: SparkSession, folder: str, spec: FeedSpec = SPEC) -> DataFrame:
-    """The raw rows, original ten columns intact, alongside parsed values and codes."""
+def _raw_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows, original ten columns intact, alongside parsed values."""
     keep = {c: f"_in_{c}" for c in RAW_COLUMNS}
-    conformed = parse.conform_raw_columns(read_raw(spark, folder), spec, keep)
-    parsed = parse.parse_typed_values(conformed, spec)
-    fleet = rules.roster_size(read_roster(spark, folder), spec.entity)
-    return rules.with_validation_errors(parsed, spec, fleet)
+    return parse.parse_typed_values(parse.conform_raw_columns(read_raw(spark, folder), SPEC, keep), SPEC)
+
+
+def _raw_with_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with the codes of the rules that fire."""
+    fleet = rules.roster_size(read_roster(spark, folder), SPEC.entity)
+    return rules.with_validation_errors(_raw_parsed(spark, folder), SPEC, fleet)
 
 
 def _original_columns() -> list:
@@ -120,8 +130,9 @@ def expected_source_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rule_rows(spark: SparkSession, folder: str, code: str) -> DataFrame:
-    validated = _raw_with_codes(spark, folder)
-    return validated.where(F.array_contains(ERRORS, code)).select(*_original_columns())
+    fleet = rules.roster_size(read_roster(spark, folder), SPEC.entity)
+    fired = rules.rule_condition(SPEC, fleet, code)
+    return _raw_parsed(spark, folder).where(fired).select(*_original_columns())
 
 
 def rule_invalid_timestamp(spark, folder):
@@ -274,17 +285,18 @@ def measurement_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Read the raw table by name, rebuild all silver tables, return them tagged."""
-    LAYERS.ensure(spark)
+    layers = session_layers(spark)
+    layers.ensure(spark)
     raw = tables.register_files_as_table(spark, table_path(folder, "turbine_raw"), BRONZE, RAW_TABLE)
-    outputs = pipeline.write_silver(spark, raw, read_roster(spark, folder), SPEC, LAYERS)
+    outputs = pipeline.write_silver(spark, raw, read_roster(spark, folder), SPEC, layers)
     return silver_plan.tagged_union(outputs, SPEC)
 
 
 # ---------------------------------------------------------------- gold
 
 
-def _staged_silver(spark: SparkSession, folder: str) -> silver_plan.SilverOutputs:
-    """Silver outputs written once to a fresh scratch folder and read back."""
+def _staged_silver(spark: SparkSession, folder: str) -> silver_plan.StagedOutputs:
+    """Silver outputs, each written to a fresh scratch folder when first used."""
     build = SilverBuild(read_raw(spark, folder), read_roster(spark, folder), SPEC, scratch_path(spark, "silver"))
     return build.staged_outputs()
 
@@ -356,15 +368,17 @@ def power_anomalies_sigma_3(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver from the raw table, then both gold tables from silver by name."""
-    LAYERS.ensure(spark)
+    layers = session_layers(spark)
+    layers.ensure(spark)
     raw = tables.register_files_as_table(spark, table_path(folder, "turbine_raw"), BRONZE, RAW_TABLE)
-    pipeline.write_silver(spark, raw, read_roster(spark, folder), SPEC, LAYERS)
-    return pipeline.write_gold(spark, SPEC, LAYERS)
+    pipeline.write_silver(spark, raw, read_roster(spark, folder), SPEC, layers)
+    return pipeline.write_gold(spark, SPEC, layers)
 
 
 def strayed_turbines_daily(spark: SparkSession, folder: str) -> DataFrame:
-    scored = anomaly.power_anomalies(_summary(spark, folder), SPEC)
-    return scored.where("is_anomaly").select(
+    # A turbine-day without measurements never strays, so rejects and gaps aren't needed.
+    daily = summary.window_power_stats(_staged_silver(spark, folder).measurements, SPEC)
+    return anomaly.power_anomalies(daily, SPEC).where("is_anomaly").select(
         "window_start", "turbine_id", anomaly.MEAN, anomaly.FARM_MEAN, "z_score"
     )
 
@@ -409,6 +423,27 @@ def fleet_daily_availability(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fleet_availability(scored, read_roster(spark, folder), SPEC)
 
 
+def turbine_week_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The power summary per week, from the daily summary table alone."""
+    return summary.roll_up(power_summary(spark, folder), SPEC, 168)
+
+
+def gateway_resend_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Which gateways send readings again, how often and how late."""
+    return reports.resend_profile(_raw_parsed(spark, folder), SPEC, "_in_ingestion_timestamp")
+
+
+def outage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turbine's outages, and the energy probably lost."""
+    s = _staged_silver(spark, folder)
+    return gaps.outages(s.measurements, s.rejects, read_roster(spark, folder), SPEC)
+
+
+def power_curve_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Turbine-days that made more or less energy than the turbine's own power curve promises."""
+    return reports.curve_performance(_staged_silver(spark, folder).measurements, SPEC)
+
+
 # ---------------------------------------------------------------- landing files and tables
 
 
@@ -439,4 +474,4 @@ def stream_append_sink(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         stream = spark.readStream.schema(source.schema).option("pathGlobFilter", "turbine_raw.parquet").parquet(folder)
         ingest.run_available_now(stream, ingest.idempotent_table_sink(table, checkpoint), checkpoint, table)
-    return spark.table(table)
+    return spark.table(table).drop(ingest.LOAD)

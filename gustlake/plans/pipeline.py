@@ -16,7 +16,7 @@ from gustlake.operators import anomaly, gaps
 from gustlake.plans import gold as gold_plan
 from gustlake.plans import silver as silver_plan
 from gustlake.plans.silver import SilverBuild, SilverOutputs
-from gustlake.session import layer_root, remove_own_folder, scratch_path
+from gustlake.session import remove_own_folder, scratch_path
 from gustlake.sources import tables
 from gustlake.spec import FeedSpec
 from gustlake.streaming import ingest
@@ -24,17 +24,21 @@ from gustlake.streaming import ingest
 
 @dataclass(frozen=True)
 class Layers:
-    """Catalog namespaces of the three layers and the raw table's name."""
+    """Catalog namespaces of the three layers and the raw table's name.
+
+    New namespaces lie where the catalog puts them, or below ``location``.
+    """
 
     bronze: str = "bronze"
     silver: str = "silver"
     gold: str = "gold"
     catalog: str | None = None
     raw_table: str = "wind_turbine_raw"
+    location: str | None = None
 
     def ensure(self, spark: SparkSession) -> None:
         tables.ensure_namespaces(
-            spark, self.bronze, self.silver, self.gold, catalog=self.catalog, location_root=layer_root(spark)
+            spark, self.bronze, self.silver, self.gold, catalog=self.catalog, location_root=self.location
         )
 
     @property
@@ -51,6 +55,7 @@ def write_silver(spark: SparkSession, raw: DataFrame, roster: DataFrame, spec: F
     three tables are written.
     """
     layers.ensure(spark)
+    spec = spec.started()
     stage = scratch_path(spark, "silver")
     build = SilverBuild(raw, roster, spec, stage)
     tables.overwrite_table(build.measurements, layers.silver, silver_plan.MEASUREMENT_TABLE, layers.catalog)
@@ -78,6 +83,7 @@ def write_gold(
     from one scoring pass over the written summary, so no join is needed.
     """
     layers.ensure(spark)
+    spec = spec.started()
     s = read_silver(spark, layers)
     summary = gold_plan.build_summary(s.measurements, s.rejects, s.gaps, spec, hours)
     tables.overwrite_table(summary, layers.gold, gold_plan.SUMMARY_TABLE, layers.catalog)
@@ -97,11 +103,20 @@ def run_end_to_end(
     relative_to: str | None = None,
     ingestion_time: datetime | None = None,
 ) -> DataFrame:
-    """Ingest new landing files, then rebuild silver and gold; return gold rows."""
+    """Ingest new and changed landing files, then rebuild silver and gold; return gold rows.
+
+    The stream loads files it hasn't seen; files that were appended to since
+    are then found by their modification times and loaded again whole. All
+    rows and tables of the run carry one run id and one time, new ones unless
+    the spec sets them.
+    """
     layers.ensure(spark)
+    spec = spec.started()
+    ingestion_time = ingestion_time or spec.as_of
     ingest.ingest_landing(
         spark, landing_root, layers.raw, checkpoint, spec, spec.run_id, relative_to, ingestion_time
     )
+    ingest.reingest_changed(spark, landing_root, layers.raw, spec, spec.run_id, relative_to, ingestion_time)
     write_silver(spark, spark.table(layers.raw), roster, spec, layers)
     return write_gold(spark, spec, layers)
 

@@ -270,11 +270,32 @@ FINAL_SELECTS = {
     "a.z_score, a.is_anomaly, a.evaluation_status FROM summary s JOIN anomalies a USING (window_start, turbine_id)",
 }
 
+FINAL_SELECTS |= {
+    "turbine_week_rollup": FINAL_SELECTS["power_summary"],
+    "gateway_resend_profile": "SELECT turbine_id, source_file, count(*) AS readings, CAST(sum(c) AS BIGINT) AS copies, "
+    "count(*) FILTER (WHERE c > 1) AS resent_readings, max(c) AS max_copies, sum(delay) / sum(timed) AS avg_delay_hours, "
+    "max(longest) AS max_delay_hours, max(resend) AS max_resend_hours FROM (SELECT turbine_id, source_file, ts, count(*) AS c, "
+    "count(h) AS timed, sum(h) AS delay, max(h) AS longest, max(h) - min(h) AS resend FROM "
+    "(SELECT *, epoch(in_ingestion_timestamp - ts) / 3600 AS h FROM parsed WHERE ts IS NOT NULL AND turbine_id IS NOT NULL) "
+    "GROUP BY ALL) GROUP BY turbine_id, source_file",
+    "outage_report": "SELECT turbine_id, outage_start, outage_end, missing_hours, outage_end > (SELECT max(timestamp) FROM hours) AS is_ongoing, "
+    "(SELECT count(*) FROM rejects r WHERE r.turbine_id = o.turbine_id AND r.timestamp >= outage_start AND r.timestamp < outage_end) "
+    "AS rejected_rows, lost_energy_mwh FROM (SELECT turbine_id, min(timestamp) AS outage_start, "
+    "max(timestamp) + INTERVAL 1 HOUR AS outage_end, count(*) AS missing_hours, coalesce(sum(mean), 0) AS lost_energy_mwh FROM "
+    "(SELECT g.turbine_id, g.timestamp, f.mean, g.timestamp - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY g.turbine_id ORDER BY g.timestamp) AS island "
+    "FROM gaps g LEFT JOIN (SELECT timestamp, avg(power_output) AS mean FROM measurements GROUP BY timestamp) f USING (timestamp)) "
+    "GROUP BY turbine_id, island) o",
+    "power_curve_performance": "SELECT turbine_id, measurement_date, count(*) AS measured_hours, sum(power_output) AS actual_mwh, "
+    "sum(usual) AS expected_mwh, sum(power_output) / nullif(sum(usual), 0) AS performance_ratio FROM (SELECT *, "
+    "quantile_disc(power_output, 0.5) OVER (PARTITION BY turbine_id, floor(wind_speed)) AS usual FROM measurements "
+    "WHERE NOT wind_speed_was_imputed AND NOT power_output_was_imputed) GROUP BY turbine_id, measurement_date",
+}
+
 for _code in RULE_CODES:
     FINAL_SELECTS[f"rule_{_code}"] = f"SELECT {RAW_COLUMNS} FROM validated WHERE list_contains(validation_errors, '{_code}')"
 
 # Query name to (window hours, sigma) where they differ from a daily window at 2 sigma.
-PARAMETERS = {"power_summary_5h": (5, 2.0), "power_anomalies_sigma_3": (24, 3.0)}
+PARAMETERS = {"power_summary_5h": (5, 2.0), "turbine_week_rollup": (168, 2.0), "power_anomalies_sigma_3": (24, 3.0)}
 FINAL_SELECTS["power_summary_5h"] = FINAL_SELECTS["power_summary"]
 FINAL_SELECTS["power_anomalies_sigma_3"] = FINAL_SELECTS["power_anomalies"]
 

@@ -11,8 +11,8 @@ Plan shape, per raw row:
 
 Without a stage folder everything is lazy. With one, the classified rows and
 the winners are written there once and read back, and
-:meth:`SilverBuild.staged_outputs` writes measurements and rejects and derives
-gaps from the written measurements; each write also cuts the lineage.
+:meth:`SilverBuild.staged_outputs` writes each output when it is first used;
+each write also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -69,20 +69,6 @@ def reject_columns(spec: FeedSpec) -> list[str]:
     ]
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has slots.
-
-    Parsing and validation are CPU-bound per row. A large input already comes
-    in thousands of file splits and is left alone; only an input read as a
-    handful of splits is redistributed round-robin before the heavy
-    projection, so every core takes part.
-    """
-    slots = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= slots:
-        return raw
-    return raw.repartition(slots * 2)
-
-
 @dataclass(frozen=True)
 class SilverOutputs:
     measurements: DataFrame
@@ -104,12 +90,12 @@ class SilverBuild:
     def __init__(self, raw: DataFrame, roster: DataFrame, spec: FeedSpec, stage: str | None = None):
         self.raw = raw
         self.roster = roster
-        self.spec = spec
+        self.spec = spec.started()
         self.stage = stage
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return parse.conform_raw_columns(spread(self.raw), self.spec)
+        return parse.conform_raw_columns(self.raw, self.spec)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -187,7 +173,7 @@ class SilverBuild:
             *head,
             *measures,
             *tail,
-            F.lit(spec.as_of).alias("rejected_at"),
+            F.lit(spec.as_of).cast("timestamp").alias("rejected_at"),
             F.lit(spec.run_id).alias("pipeline_run_id"),
         )
 
@@ -207,18 +193,35 @@ class SilverBuild:
     def outputs(self) -> SilverOutputs:
         return SilverOutputs(self.measurements, self.rejects, self.gaps)
 
-    def staged_outputs(self) -> SilverOutputs:
-        """Write measurements and rejects, derive gaps from the written measurements.
-
-        Requires ``stage``. Returns the three outputs read back from Parquet,
-        so anything built on them starts from short, cheap plans.
-        """
+    def staged_outputs(self) -> StagedOutputs:
+        """The three outputs, each written to the stage folder when first used. Requires ``stage``."""
         if self.stage is None:
             raise ValueError("staged_outputs needs a stage folder")
-        measurements = materialize(self.measurements, f"{self.stage}/measurements")
-        rejects = materialize(self.rejects, f"{self.stage}/rejects")
-        gap_rows = gaps.measurement_gaps(measurements, self.roster, self.spec)
-        return SilverOutputs(measurements, rejects, materialize(gap_rows, f"{self.stage}/gaps"))
+        return StagedOutputs(self, self.stage)
+
+
+class StagedOutputs:
+    """Silver outputs read back from Parquet, so what is built on them starts from short plans.
+
+    Only what is used is built: measurements alone need neither rejects nor
+    gaps, and gaps are derived from the written measurements.
+    """
+
+    def __init__(self, build: SilverBuild, stage: str):
+        self._build, self._stage = build, stage
+
+    @cached_property
+    def measurements(self) -> DataFrame:
+        return materialize(self._build.measurements, f"{self._stage}/measurements")
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return materialize(self._build.rejects, f"{self._stage}/rejects")
+
+    @cached_property
+    def gaps(self) -> DataFrame:
+        found = gaps.measurement_gaps(self.measurements, self._build.roster, self._build.spec)
+        return materialize(found, f"{self._stage}/gaps")
 
 
 def build_silver(raw: DataFrame, roster: DataFrame, spec: FeedSpec) -> SilverOutputs:

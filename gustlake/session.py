@@ -3,11 +3,12 @@
 Intermediate results are written as Parquet under the folder the cluster
 names in ``spark.checkpoint.dir``: a shared file system that outlives any
 executor, so a lost executor never loses a staged stage. Only a session with
-no checkpoint folder (a laptop or a unit test) gets a fresh local one.
+no checkpoint folder gets a fresh one, and only if it runs on one machine.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,9 +18,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is set."""
+    """The session's checkpoint folder; a fresh local one if none is set and all runs on one machine."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gustlake-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
@@ -31,12 +34,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def layer_root(spark: SparkSession) -> str:
-    """Where this application creates layer namespaces that do not exist yet.
+    """A scratch location for layer tables that are only explored in this application.
 
-    A persistent catalog keeps its namespaces and their locations. A
-    session-scoped catalog forgets them when the application ends while the
-    files stay, so each application places new namespaces in its own folder
-    and never meets a previous run's leftovers.
+    A session-scoped catalog forgets its tables when the application ends while
+    their files stay, so each application gets its own folder and never meets a
+    previous one's leftovers. Tables that are to last belong in the catalog's
+    own location instead.
     """
     return f"{checkpoint_root(spark)}/gustlake/warehouse-{spark.sparkContext.applicationId}"
 

@@ -9,7 +9,8 @@ physical limits below are inclusive on both ends.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+import uuid
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 MEDIAN = "median"
@@ -61,8 +62,8 @@ class FeedSpec:
     cadence_hours: int = 1
     file_pattern: str = r"data_group_(\d+)\.csv\z"
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss"
-    run_id: str = "run-0001"
-    as_of: datetime = field(default_factory=lambda: datetime(2026, 3, 1, tzinfo=timezone.utc))
+    run_id: str | None = None
+    as_of: datetime | None = None
     window_hours: int = 24
     sigma: float = 2.0
     duplicate_code: str = "duplicate_turbine_hour"
@@ -79,6 +80,10 @@ class FeedSpec:
                 return m
         raise KeyError(name)
 
+    def started(self) -> FeedSpec:
+        """This spec for one run: with a new run id and the current time, unless they are set."""
+        return replace(self, run_id=self.run_id or f"run-{uuid.uuid4()}", as_of=self.as_of or datetime.now(timezone.utc))
+
     def with_options(self, **changes) -> FeedSpec:
         return replace(self, **changes)
 

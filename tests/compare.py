@@ -47,4 +47,15 @@ def compare(spark_df, folder, name):
     got = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     a, b = normalise(got, cols), normalise(expected, cols)
-    return b - a, a - b
+    missing, extra = b - a, a - b
+    # Equal values can round to neighbouring sixth places.
+    for row in list(missing.elements()):
+        if match := next((other for other in extra.elements() if _same(row, other)), None):
+            missing -= Counter([row])
+            extra -= Counter([match])
+    return missing, extra
+
+
+def _same(row, other):
+    near = lambda x, y: x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5e-6
+    return all(map(near, row, other))

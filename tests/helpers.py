@@ -2,6 +2,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import types as T
 
+from gustlake import spec
+
+# A fixed run, so that results can be compared.
+TURBINES = spec.TURBINES.with_options(run_id="run-0001", as_of=datetime(2026, 3, 1, tzinfo=timezone.utc))
+
 RAW_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.StringType()),

@@ -7,9 +7,8 @@ from pyspark.sql import types as T
 
 from gustlake.operators import anomaly, summary
 from gustlake.plans import gold
-from gustlake.spec import TURBINES
 
-from .helpers import naive, utc
+from .helpers import TURBINES, naive, utc
 
 MEAS = T.StructType(
     [

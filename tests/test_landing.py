@@ -1,7 +1,9 @@
 """Landing files: header mapping, rescue, checkpointed ingest, changed files, sinks."""
 
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from gustlake.sources import landing, tables
@@ -48,6 +50,24 @@ def test_fields_follow_header_names_and_odd_lines_are_rescued(spark, tmp_path):
     assert all(r["pipeline_run_id"] == "run-x" and r["ingestion_timestamp"] is not None for r in rows)
 
 
+def test_quotes_and_repeated_headers_never_stop_a_load(spark, tmp_path):
+    root = str(tmp_path)
+    many = ",".join(['"x,y"'] * 2000)
+    write(root, "/l/data_group_1.csv", [HEADER, '2022-03-01 00:00:00,1,5,"10,1', "2022-03-01 01:00:00,2,5,10,1," + many, 'a\x1a1,3,"\x1a0,\x1a",4,5'])
+    write(root, "/l/data_group_2.csv", [HEADER + ",,", "2022-03-01 00:00:00,6,5,10,2,p,q"])
+    write(root, "/l/data_group_3.csv", [HEADER + ",x,x,_file_path", "2022-03-01 00:00:00,11,5,10,2,p,q,r"])
+    write(root, "/l/data_group_4.csv", [HEADER + ",turbine_id", "2022-03-01 00:00:00,16,5,10,2,17"])
+    got = {r["turbine_id"]: r for r in landing.read_landing(spark, root, TURBINES, "run-x", relative_to=root).collect()}
+    assert len(got) == 6
+    assert got["1"]["wind_direction"] == "10,1" and got["1"]["power_output"] is None
+    assert got["2"]["power_output"] == "1" and json.loads(got["2"]["_rescued_data"])["_c2004"] == "x,y"
+    assert got["3"]["timestamp"] == "a\x1a1" and got["3"]["wind_speed"] == "\x1a0,\x1a"
+    rescued = {k: json.loads(got[k]["_rescued_data"]) for k in ("6", "11", "16")}
+    assert rescued["6"]["_c5"] == "p" and rescued["6"]["_c6"] == "q"
+    assert [rescued["11"][k] for k in ("_c5:x", "_c6:x", "_c7:_file_path")] == ["p", "q", "r"]
+    assert rescued["16"]["turbine_id"] == "17"
+
+
 def test_line_table_classification(spark):
     lines = spark.createDataFrame(
         [("/a/data_group_1.csv", 1, HEADER), ("/a/data_group_1.csv", 2, "t,1,1,1,1"),
@@ -88,14 +108,15 @@ def test_checkpointed_ingest_loads_each_file_once(spark, tmp_path):
 
 def test_changed_file_is_loaded_again_whole(spark, tmp_path):
     root = str(tmp_path / "in")
-    write(root, "/landing/data_group_1.csv", [HEADER, "2022-03-01 00:00:00,1,5,10,1"], utc(2022, 3, 1, 1))
-    write(root, "/landing/data_group_2.csv", [HEADER, "2022-03-01 00:00:00,6,5,10,1"], utc(2022, 3, 1, 1))
+    write(root, "/wind farm+/data_group_1.csv", [HEADER, "2022-03-01 00:00:00,1,5,10,1"], utc(2022, 3, 1, 1))
+    write(root, "/wind farm+/data_group_2.csv", [HEADER, "2022-03-01 00:00:00,6,5,10,1"], utc(2022, 3, 1, 1))
     tables.ensure_namespaces(spark, "bronze_t2", location_root=str(tmp_path / "wh"))
     table = "bronze_t2.raw"
     ingest.ingest_landing(spark, root, table, str(tmp_path / "ckpt"), TURBINES, "run-1", relative_to=root)
-    write(root, "/landing/data_group_1.csv", [HEADER, "2022-03-01 00:00:00,1,5,10,1", "2022-03-01 01:00:00,1,5,10,1"], utc(2022, 3, 2))
+    write(root, "/wind farm+/data_group_1.csv", [HEADER, "2022-03-01 00:00:00,1,5,10,1", "2022-03-01 01:00:00,1,5,10,1"], utc(2022, 3, 2))
     listed = ingest.reingest_changed(spark, root, table, TURBINES, "run-2", relative_to=root).collect()
-    assert [(r["source_file"], r["status"]) for r in listed] == [("/landing/data_group_1.csv", "changed")]
+    assert [(r["source_file"], r["status"], r["data_lines"]) for r in listed] == [("/wind farm+/data_group_1.csv", "changed", 2)]
+    assert ingest.reingest_changed(spark, root, table, TURBINES, "run-3", relative_to=root).count() == 0
     rows = spark.table(table).collect()
     assert len(rows) == 4
     assert sum(r["pipeline_run_id"] == "run-2" for r in rows) == 2
@@ -114,6 +135,23 @@ def test_changed_files_from_listing(spark):
     assert got == {"/b.csv": "changed", "/c.csv": "new"}
 
 
+def test_batch_that_runs_again_replaces_itself(spark, tmp_path):
+    src, ckpt = tmp_path / "src", str(tmp_path / "ckpt")
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").write.parquet(str(src))
+    tables.ensure_namespaces(spark, "bronze_t6", location_root=str(tmp_path / "wh"))
+    sink = ingest.idempotent_table_sink("bronze_t6.sink", ckpt)
+
+    def fails_after_writing(batch, batch_id):
+        sink(batch, batch_id)
+        raise RuntimeError("lost before the batch was recorded")
+
+    stream = spark.readStream.schema("k int, v string").parquet(str(src))
+    with pytest.raises(Exception, match="lost before"):
+        ingest.run_available_now(stream, fails_after_writing, ckpt)
+    ingest.run_available_now(stream, sink, ckpt, "bronze_t6.sink")
+    assert sorted(r["k"] for r in spark.table("bronze_t6.sink").collect()) == [1, 2]
+
+
 def test_append_sink_survives_restart_and_widens(spark, tmp_path):
     src = tmp_path / "src"
     spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").write.parquet(str(src / "p1"))
@@ -122,10 +160,10 @@ def test_append_sink_survives_restart_and_widens(spark, tmp_path):
     for _ in range(2):
         stream = spark.readStream.schema("k int, v string").parquet(str(src / "p1"))
         ingest.run_available_now(stream, ingest.idempotent_table_sink(table, ckpt), ckpt, table)
-    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in spark.table(table).drop(ingest.LOAD).collect()) == [(1, "a"), (2, "b")]
     wide = spark.createDataFrame([(3, "c", 9.5)], "k int, v string, extra double")
     ingest.append_to_table(wide, table)
-    rows = sorted(tuple(r) for r in spark.table(table).collect())
+    rows = sorted(tuple(r) for r in spark.table(table).drop(ingest.LOAD).collect())
     assert rows == [(1, "a", None), (2, "b", None), (3, "c", 9.5)]
 
 

@@ -7,9 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 
 from gustlake.operators import gaps, impute
-from gustlake.spec import TURBINES
 
-from .helpers import naive, utc
+from .helpers import TURBINES, naive, utc
 
 groups = st.lists(
     st.lists(st.one_of(st.none(), st.integers(0, 359).map(float)), min_size=1, max_size=24), min_size=1, max_size=6

@@ -3,9 +3,8 @@
 from pyspark.sql import functions as F
 
 from gustlake.plans.silver import SilverBuild
-from gustlake.spec import TURBINES
 
-from .helpers import naive, raw_rows, roster, utc
+from .helpers import TURBINES, naive, raw_rows, roster, utc
 
 T0 = "2022-03-01 00:00:00"
 T1 = "2022-03-01 01:00:00"
