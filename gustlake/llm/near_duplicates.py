@@ -8,9 +8,9 @@ document's component is what links reach from it.
 2. Classes that agree on all values of a MinHash band share a bucket. Each bucket's members are
    compared with one of them, its head, which joins groups of copies at a cost in proportion to their
    size. Members that this leaves outside their head's component are strays, and may still have links
-   to others. In a small bucket a stray is compared with every member. In a large one, which may hold a
-   group of many thousand, it is compared only with those that share one of its rarest shingles: by the
-   prefix filter (Chaudhuri et al., 2006), no other can be similar enough.
+   to others. In a small bucket a stray is compared with every member. Members of larger ones, which may
+   hold a group of many thousand, are compared only if they share one of the rarest shingles of the one
+   in the smaller component: by the prefix filter (Chaudhuri et al., 2006), no others can be similar enough.
 3. A pair's signatures are compared a few values at a time. It is dropped once the posterior
    probability of a similarity at or over the threshold is below the chosen miss probability.
 4. What survives is decided on the full sets.
@@ -232,23 +232,32 @@ def _still_apart(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataF
     columns = ["id", "id_root", "n_shingles"]
     near = pairs(small.where("is_stray").select("bucket", *columns), small.where("id <> head").select("bucket", *columns), "bucket", F.lit(True))
 
-    crowd = large.groupBy(*columns).agg(F.max("is_stray").alias("is_stray"))
-    held = crowd.join(sets.select("id", "shingles"), "id").mapInArrow(
-        _one_by_one, ", ".join(f"{name} {kind}" for name, kind in crowd.dtypes) + ", shingle long"
+    mixed = large.join(large.where("is_stray").select("bucket").distinct(), "bucket", "left_semi")
+    crowd = staged(mixed.select(*columns).distinct())
+    # Of two components, the smaller one searches: its members have the shingles that few others hold.
+    order = F.struct("members", "id_root")
+    crowd = crowd.join(crowd.groupBy("id_root").agg(F.count("*").alias("members")), "id_root")
+    held = staged(
+        crowd.join(sets.select("id", "shingles"), "id").select(*crowd.columns, "shingles").mapInArrow(
+            _one_by_one, ", ".join(f"{name} {kind}" for name, kind in crowd.dtypes) + ", shingle long"
+        )
     )
     # Only shingles that several components hold can be shared by a pair that is still apart.
-    held = staged(held)
-    foreign = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id_root").alias("low"), F.max("id_root").alias("high"))
-    shared = staged(held.join(foreign.where("low < high").select("shingle", "holders"), "shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id_root").alias("low"), F.max("id_root").alias("high"), F.max(order).alias("top"))
+    shared = staged(held.join(holders.where("low < high").drop("low", "high"), "shingle"))
     own = Window.partitionBy("id")
-    ranked = shared.where("is_stray").withColumn(
-        "place", F.col("n_shingles") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle"))
-    )
+    place = F.col("n_shingles") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle"))
     # Of n shingles, at least one of the first n - o + 1 is shared if o are.
     overlap = F.ceil(SIMILARITY_PERCENT * (F.col("stray_n_shingles") + F.col("n_shingles")) / (100 + SIMILARITY_PERCENT))
     first = F.col("stray_place") <= F.col("stray_n_shingles") - overlap + 1
-    rare = ranked.where(F.col("place") <= F.col("n_shingles") * (100 - SIMILARITY_PERCENT) / 100 + 1)
-    far = pairs(rare.select("shingle", "place", *columns), shared.select("shingle", *columns), "shingle", first)
+    searching = (
+        shared.withColumn("place", place)
+        .where(F.col("place") <= F.col("n_shingles") * (100 - SIMILARITY_PERCENT) / 100 + 1)
+        .where("id_root <> top.id_root")
+    )
+    upwards = F.struct("stray_members", "stray_id_root") < order
+    columns = ["shingle", "members", *columns]
+    far = pairs(searching.select("place", *columns), shared.select(*columns), "shingle", first & upwards)
     return near.union(far).distinct()
 
 
