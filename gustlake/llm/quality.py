@@ -147,13 +147,14 @@ PRIOR_GOOD = 0.75
 PRIOR_RATES = {GOOD: (0.2, 0.1), BAD: (0.02, 0.2), 0: (0.78, 0.7)}
 
 
-def fit(votes: DataFrame, names: list[str], iterations: int = 100, prior_texts: float = 20.0) -> VoteModel:
-    """Estimate how reliable each rule is from the vote columns `names` of all rows.
+def fit(votes: DataFrame, iterations: int = 100, prior_texts: float = 20.0) -> VoteModel:
+    """Estimate how reliable each rule is from a column of vote structs, over all rows.
 
     The prior rates count as much as `prior_texts` good and as many bad texts. A vote against a text
     never comes to speak for it, so good and bad can't change places.
     """
-    patterns = [(dict(zip(names, row[:-1], strict=True)), row[-1]) for row in votes.groupBy(*names).count().collect()]
+    patterns = [(row[0].asDict(), row[1]) for row in votes.groupBy(*votes.columns).count().collect()]
+    names = votes.schema[0].dataType.names
     start = {(name, vote): rates for name in names for vote, rates in PRIOR_RATES.items()}
     model = VoteModel(PRIOR_GOOD, start)
     for _ in range(iterations):
@@ -172,17 +173,19 @@ def fit(votes: DataFrame, names: list[str], iterations: int = 100, prior_texts:
     return model
 
 
-def judge(measured: DataFrame, column: str, threshold: float = 0.5) -> tuple[Column, Column]:
-    """Expressions for the posterior quality and the verdict of rows whose measurements are in `column`."""
-    votes = rules(F.col(column))
-    model = fit(measured.select(*(vote.alias(name) for name, vote in votes.items())), list(votes))
-    quality = model.posterior(votes)
-    return quality, ~base_failed(F.col(column)) & (quality >= threshold)
+def votes_of(m: Column) -> Column:
+    """All rules' votes as one struct."""
+    return F.struct(*(vote.alias(name) for name, vote in rules(m).items()))
+
+
+def is_kept(model: VoteModel, m: Column, threshold: float = 0.5) -> Column:
+    """The verdict on a text's measurements."""
+    return ~base_failed(m) & (model.posterior(rules(m)) >= threshold)
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows whose text is judged good, with their columns as they were."""
-    name = "_measured" + "_" * max(map(len, docs.columns))
-    measured = docs.withColumn(name, measurements(F.col(text_col)))
-    _, kept = judge(measured.select(name), name, threshold)
-    return measured.where(kept).select(*(F.col(f"`{c}`") for c in docs.columns))
+    # Each expression holds the measurements once, so no rewrite of the plan can make Spark take them twice.
+    measured = measurements(F.col(f"`{text_col}`"))
+    model = fit(docs.select(_bind(measured, votes_of).alias("votes")))
+    return docs.where(_bind(measured, lambda m: is_kept(model, m, threshold)))

@@ -32,13 +32,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, posterior quality and verdict of every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     measured = staged(docs.select("doc_id", quality.measurements(F.col("text")).alias("m")))
-    probability, kept = quality.judge(measured, "m")
+    m = F.col("m")
+    model = quality.fit(measured.select(quality.votes_of(m).alias("votes")))
     return measured.select(
         "doc_id",
         *(F.col(f"m.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        quality.base_failed(F.col("m")).alias("base_failed"),
-        kept.alias("kept"),
-        probability.alias("quality"),
+        quality.base_failed(m).alias("base_failed"),
+        quality.is_kept(model, m).alias("kept"),
+        model.posterior(quality.rules(m)).alias("quality"),
     )
 
 
