@@ -185,9 +185,10 @@ def pseudonym(key: str, text: Column) -> Column:
     whole = lambda pattern: text.rlike(f"^(?:{pattern})$")
     country = F.regexp_extract(text, r"^\+(?:1(?=[ .(-])|[0-9]{1,3}(?=[ .(-])|[0-9])", 0)
     name = F.split_part(text, F.lit("@"), F.lit(1))
+    after = lambda start: F.substring(text, F.length(start) + 1, F.length(text))
     return (
-        F.when(text.contains("@"), F.concat(_permute_characters(key, "e-mail", name), F.substring(text, F.length(name) + 1, F.length(text))))
-        .when(text.startswith("+"), F.concat(country, _permute_digits(key, "phone", F.substring(text, F.length(country) + 1, F.length(text)))))
+        F.when(text.contains("@"), F.concat(_permute_characters(key, "e-mail", name), after(name)))
+        .when(text.startswith("+"), F.concat(country, _permute_digits(key, "phone", after(country))))
         .when(whole(DATE), _date(key, text))
         .when(whole(SOCIAL_SECURITY), _social_security(key, text))
         .when(whole(ADDRESS), _address(key, text))

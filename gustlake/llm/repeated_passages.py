@@ -163,18 +163,22 @@ def _remove(length: int):
     return run
 
 
-def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = WINDOW_WORDS) -> DataFrame:
+def without_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = WINDOW_WORDS
+) -> DataFrame:
     """(id, n_words, n_removed, text) of every row; the text holds the words that stay, one space apart."""
     kind = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
     windows = texts.mapInArrow(_windows(length), f"id {kind}, version long, anchor long, at long, n long, hashes binary")
-    found = windows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated, f"id {kind}, version long, at long, n long")
-    return join_runs(texts, found).mapInArrow(_remove(length), f"id {kind}, n_words long, n_removed long, text string").withColumnRenamed("id", id_col)
+    together = windows.repartition("anchor").sortWithinPartitions("anchor")
+    found = together.mapInArrow(_repeated, f"id {kind}, version long, at long, n long")
+    kept = join_runs(texts, found).mapInArrow(_remove(length), f"id {kind}, n_words long, n_removed long, text string")
+    return kept.withColumnRenamed("id", id_col)
 
 
 def join_runs(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Each text (id, version, text) with its runs as the arrays at and n, which are null if it has none."""
     lists = found.groupBy("id", "version").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-    lists = lists.select(F.col("id").alias("run_id"), F.col("version").alias("run_version"), F.col("runs.at").alias("at"), F.col("runs.n").alias("n"))
+    lists = lists.select(F.col("id").alias("run_id"), F.col("version").alias("run_version"), "runs.at", "runs.n")
     same = texts["id"].eqNullSafe(lists["run_id"]) & (texts["version"] == lists["run_version"])
     return texts.join(lists, same, "left").select("id", "text", "at", "n")

@@ -103,16 +103,18 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
     decided = urls.where("fit is not null").select(
-        "text", (F.col("fit.verdict") == "allow").alias("accepted"), (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out")
+        "text",
+        (F.col("fit.verdict") == "allow").alias("accepted"),
+        (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out"),
     )
-    seen = decided.where("not held_out").mapInArrow(_count, "model long, slot long, n long").groupBy("model", "slot").agg(F.sum("n").alias("n"))
+    seen = decided.where("not held_out").mapInArrow(_count, "model long, slot long, n long")
+    seen = seen.groupBy("model", "slot").agg(F.sum("n").alias("n"))
     counts = np.zeros((2, 2 * (ORDER + 1) * SLOTS))
     table = seen.toPandas()
     counts[table["model"], table["slot"]] = table["n"]
 
-    scored = staged(
-        urls.mapInArrow(_score(counts), f"id {dict(urls.dtypes)['id']}, host string, path string, fit struct<rule:string,verdict:string>, score double")
-    )
+    columns = ", ".join(f"{name} {kind}" for name, kind in urls.drop("text").dtypes)
+    scored = staged(urls.mapInArrow(_score(counts), f"{columns}, score double"))
     threshold = _threshold(scored)
     verdict = F.coalesce("fit.verdict", F.when(F.col("score") < threshold, "block").otherwise("allow"))
     return scored.select(F.col("id").alias(id_col), "host", "path", "fit.rule", verdict.alias("verdict"), "score")

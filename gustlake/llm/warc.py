@@ -104,7 +104,8 @@ def write_archives(
     ).withColumn("digest", F.sha2("payload", 256))
     first = rows.groupBy("digest").agg(F.min("id").alias("first_id"))
     revisits = (F.length("payload") >= least_bytes) & F.col("first_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
-    marked = rows.join(first, "digest").select("id", "url", "payload", F.when(revisits, F.col("first_id").cast("string")).alias("refers_to"))
+    refers_to = F.when(revisits, F.col("first_id").cast("string")).alias("refers_to")
+    marked = rows.join(first, "digest").select("id", "url", "payload", refers_to)
     store, root = _file_system(folder)
     store.create_dir(root)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -178,9 +179,8 @@ def _records(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
 
 def _read(with_payload: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(
-            [(name, {"long": pa.int64(), "binary": pa.binary()}.get(kind, pa.string())) for name, kind in (c.split() for c in RECORD.split(", "))]
-        )
+        kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+        schema = pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in RECORD.split(", "))])
         for batch in batches:
             for row in batch.to_pylist():
                 store, path = _file_system(row["path"])
@@ -200,9 +200,8 @@ def _read(with_payload: bool):
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row for each record of the folder's *.warc.gz files; revisits have no payload of their own."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length")
-    ranges = files.select(
-        "path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))).alias("start")
-    ).select("path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
+    first, last, step = F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes).cast("long")
+    ranges = files.select("path", "length", F.explode(F.sequence(first, last, step)).alias("start")).select("path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
     return ranges.repartition(max(1, ranges.count())).mapInArrow(_read(with_payload), RECORD)
 
 
