@@ -88,7 +88,7 @@ def _earliest_copies(anchor: np.ndarray, order: np.ndarray, data: np.ndarray, ed
     """Which snippets have no equal in a document with smaller `order`."""
     if len(anchor) == 0:
         return np.zeros(0, bool)
-    content = mix(word_hashes(data, Words(edges[:-1], edges[1:], edges)) ^ mix(anchor.view(np.uint64)))
+    content = mix(word_hashes(data, Words(edges[:-1], edges[1:], edges)) ^ mix(anchor.astype(np.uint64)))
     sorted_ = np.lexsort([order, content])
     ends = runs(content[sorted_])
     first = np.empty(len(order), order.dtype)
@@ -122,17 +122,23 @@ def _snippets(length: int):
             found = np.flatnonzero(np.isin(mix(anchor ^ mix(text.astype(np.uint64))), wanted))
             ends = runs(text[found], anchor[found], found - np.arange(len(found)))
             first, n = found[ends[:-1]], np.diff(ends)
-            text, anchor = text[first], anchor[first].view(np.int64)
-            size = n + length - 1
-            sent = _earliest_copies(anchor, _ranks(batch["id"])[text], *_take(data, start[first], size))
+            # Half of the minimizer is enough to bring snippets together; their bytes are compared in any case.
+            text, anchor, start, at = text[first], (anchor[first] >> np.uint64(32)).astype(np.int32), start[first], at[first]
+            sent = _earliest_copies(anchor, _ranks(batch["id"])[text], *_take(data, start, n + length - 1))
+            # What is known to go has no bytes to compare, so neighbours become one piece.
+            alone = np.ones(len(n), bool)
+            alone[1:] = sent[1:] | sent[:-1] | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + n[:-1])
+            begin = np.flatnonzero(alone)
+            n = np.add.reduceat(n, begin) if len(n) else n
+            text, anchor, start, at, sent = (x[begin] for x in (text, anchor, start, at, sent))
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch[c].take(pa.array(text)) for c in ("id", "version")),
                     pa.array(anchor),
                     pa.array(~sent),
-                    pa.array(at[first]),
+                    pa.array(at),
                     pa.array(n),
-                    as_binary(*_take(data, start[first], np.where(sent, size, 0))),
+                    as_binary(*_take(data, start, np.where(sent, n + length - 1, 0))),
                 ],
                 ["id", "version", "anchor", "known", "at", "n", "snippet"],
             )
@@ -140,7 +146,9 @@ def _snippets(length: int):
     return run
 
 
-def matched_earlier(anchor: np.ndarray, order: np.ndarray, data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def matched_earlier(
+    anchor: np.ndarray, order: np.ndarray, data: np.ndarray, edges: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """(snippet, place) of every string of `length` bytes that a snippet with smaller `order` has too.
 
     Snippet i holds data[edges[i] : edges[i + 1]]; only those with one anchor can share a string.
@@ -210,16 +218,22 @@ def without_earlier_matches(docs: DataFrame, id_col: str = "doc_id", text_col: s
     They are binary, as a match may begin or end within a character.
     """
     kind = dict(docs.dtypes)[id_col]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("version"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.hash(text_col).alias("version"))
     by_anchor = F.when(F.col("known"), F.col("version")).otherwise(F.col("anchor"))
 
-    anchors = texts.select("text", F.xxhash64("id").alias("version")).mapInArrow(_anchors_of_texts(length), "anchor long, version long, known boolean")
-    shared = anchors.repartition(by_anchor).sortWithinPartitions("anchor").mapInArrow(_shared_anchors, "version long, anchor long")
+    anchors = texts.select("text", F.xxhash64("id").alias("version")).mapInArrow(
+        _anchors_of_texts(length), "anchor long, version long, known boolean"
+    )
+    together = anchors.repartition(by_anchor).sortWithinPartitions("anchor")
+    shared = together.mapInArrow(_shared_anchors, "version long, anchor long")
     lists = staged(shared.groupBy("version").agg(F.collect_set("anchor").alias("anchors")))
 
-    columns = f"id {kind}, version long, anchor long, known boolean, at long, n long, snippet binary"
+    columns = f"id {kind}, version int, anchor int, known boolean, at long, n long, snippet binary"
     around = texts.join(lists.withColumnRenamed("version", "list"), F.xxhash64("id") == F.col("list")).drop("list")
     snippets = around.mapInArrow(_snippets(length), columns)
-    found = snippets.repartition(by_anchor).sortWithinPartitions("anchor").mapInArrow(_compare(length), f"id {kind}, version long, at long, n long")
-    kept = join_runs(texts, staged(found)).mapInArrow(_remove(length), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    together = snippets.repartition(by_anchor).sortWithinPartitions("anchor")
+    found = staged(together.mapInArrow(_compare(length), f"id {kind}, version int, at long, n long"))
+    kept = join_runs(texts, found).mapInArrow(
+        _remove(length), f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
+    )
     return kept.withColumnRenamed("id", id_col)
