@@ -4,8 +4,10 @@ All URLs that rules accept are counted into one variable-order Markov model and
 into another. A URL that no rule fits is scored by the difference of its log-likelihoods per byte. The
 threshold is set on a tenth of the decided URLs, which the models haven't seen.
 
-Contexts of up to ORDER bytes are hashed into tables of fixed size, so counts grow with the corpus and
-the models that go to the tasks don't. An unseen context leaves the prediction to the next shorter one.
+A gram is a byte with the ORDER bytes before it, as one integer. The models are an exact table of
+grams, which grows with the corpus. Each gram's part in the score is worked out there once, and every
+block of URLs gets the parts of its own grams by a join. An unseen context leaves the prediction to the
+next shorter one.
 
 Defined results: a null URL and one without "://" have an empty host and path, fit no rule, and are
 scored as empty, which is neutral; if rules accept or reject nothing at all, what they leave is
@@ -18,17 +20,18 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustlake.llm.staging import staged
-from gustlake.llm.tokens import mix, pieces, text_bytes
+from gustlake.llm.tokens import pieces, text_bytes
 
 ORDER = 5
-SLOTS = 1 << 16
 #: A shorter context's prediction weighs as much as so many observations.
 BACK_OFF = 2.0
 HELD_OUT = 10
+#: URLs that are scored together, about.
+BLOCK_URLS = 1000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,54 +50,65 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return found
 
 
-def _contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of all texts: its text, and by order the slots of its context without and with it."""
+def _grams(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of all texts: its text and its gram, with the byte itself in the lowest place."""
     data, offsets = text_bytes(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
     place = np.arange(len(data)) - offsets[text]
-    context = np.zeros(len(data), np.uint64)
-    slots = np.empty((2, ORDER + 1, len(data)), np.int64)
-    for order in range(ORDER + 1):
-        if order:
-            # A text begins as if zero bytes stood before it.
-            before = np.where(place >= order, np.roll(data, order), 0).astype(np.uint64)
-            context = context | before << np.uint64(8 * (order - 1))
-        base = np.uint64(order + 1) << np.uint64(56)
-        for k, value in enumerate((context, context << np.uint64(8) | data)):
-            slots[k, order] = (mix(value ^ base) % np.uint64(SLOTS)).astype(np.int64) + (2 * order + k) * SLOTS
-    return text, slots[0], slots[1]
+    gram = data.astype(np.int64)
+    for back in range(1, ORDER + 1):
+        # A text begins as if zero bytes stood before it.
+        gram |= np.where(place >= back, np.roll(data, back), 0).astype(np.int64) << (8 * back)
+    return text, gram
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((2, 2 * (ORDER + 1) * SLOTS), np.int64)
+    """How often each block's URLs hold each gram, in those that train the models."""
     for batch in pieces(batches, "text", 1 << 20):
-        text, without, with_byte = _contexts(batch["text"])
-        accepted = np.asarray(batch["accepted"].to_numpy(zero_copy_only=False), bool)[text]
-        for k in (0, 1):
-            for slots in (without, with_byte):
-                totals[k] += np.bincount(slots[:, accepted == bool(k)].ravel(), minlength=totals.shape[1])
-    model, slot = np.nonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(model), pa.array(slot), pa.array(totals[model, slot])], ["model", "slot", "n"])
-
-
-def _score(counts: np.ndarray):
-    """Log-likelihood under the accepted model less that under the rejected, per byte."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 1 << 20):
-            text, without, with_byte = _contexts(batch["text"])
-            logs = []
-            for model in counts:
-                chance = np.full(len(text), 1 / 256)
-                for context, seen in zip(without, with_byte, strict=True):
-                    chance = (model[seen] + BACK_OFF * chance) / (model[context] + BACK_OFF)
-                logs.append(np.log(chance))
-            length = np.bincount(text, minlength=len(batch))
-            score = np.bincount(text, logs[1] - logs[0], len(batch)) / np.maximum(length, 1)
-            rest = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), pa.array(score)], [*rest, "score"])
-
-    return run
+        text, gram = _grams(batch["text"])
+        blocks, block = np.unique(batch["block"].to_numpy(), return_inverse=True)
+        grams, gram = np.unique(gram, return_inverse=True)
+        pairs, pair = np.unique(block[text] * len(grams) + gram, return_inverse=True)
+        counts = (
+            np.bincount(pair, batch[name].to_numpy(zero_copy_only=False)[text], len(pairs)).astype(np.int64)
+            for name in ("rejected", "accepted")
+        )
+        if len(pairs):
+            columns = [blocks[pairs // len(grams)], grams[pairs % len(grams)], *counts]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "gram", "rejected", "accepted"])
+
+
+def _gains(seen: DataFrame) -> DataFrame:
+    """(gram, gain): the gram's log-likelihood under the accepted model less that under the rejected.
+
+    No key has more than 256 rows here: grams with one context differ in the last byte only, and those
+    with one shorter gram in the first.
+    """
+    shorter = None
+    for order in range(ORDER + 1):
+        last = lambda n: F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1))
+        counts = seen.groupBy(last(order + 1).alias("gram")).agg(*(F.sum(m).alias(m) for m in ("rejected", "accepted")))
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        counts = counts.select("*", *(F.sum(m).over(context).alias(f"{m}_context") for m in ("rejected", "accepted")))
+        if shorter is None:
+            counts = counts.select("*", *(F.lit(1 / 256).alias(f"{m}_before") for m in ("rejected", "accepted")))
+        else:
+            counts = counts.withColumn("shorter", last(order)).join(shorter, "shorter")
+        chance = {m: (F.col(m) + BACK_OFF * F.col(f"{m}_before")) / (F.col(f"{m}_context") + BACK_OFF) for m in ("rejected", "accepted")}
+        shorter = counts.select(F.col("gram").alias("shorter"), *(c.alias(f"{m}_before") for m, c in chance.items()))
+    return shorter.select(F.col("shorter").alias("gram"), (F.log("accepted_before") - F.log("rejected_before")).alias("gain"))
+
+
+def _score(urls: pa.Table, gains: pa.Table) -> pa.Table:
+    """A block's URLs with the mean gain of their bytes."""
+    gains = gains.sort_by("gram")
+    known, gain = gains["gram"].to_numpy(), gains["gain"].to_numpy()
+    scores = [np.zeros(0)]
+    for batch in pieces(urls.to_batches(), "text", 1 << 20):
+        text, gram = _grams(batch["text"])
+        length = np.bincount(text, minlength=len(batch))
+        scores.append(np.bincount(text, gain[np.searchsorted(known, gram)], len(batch)) / np.maximum(length, 1))
+    return urls.drop_columns(["text", "block"]).append_column("score", pa.array(np.concatenate(scores)))
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -102,19 +116,21 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
     host, path = host_and_path(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
-    decided = urls.where("fit is not null").select(
-        "text",
-        (F.col("fit.verdict") == "allow").alias("accepted"),
-        (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out"),
-    )
-    seen = decided.where("not held_out").mapInArrow(_count, "model long, slot long, n long")
-    seen = seen.groupBy("model", "slot").agg(F.sum("n").alias("n"))
-    counts = np.zeros((2, 2 * (ORDER + 1) * SLOTS))
-    table = seen.toPandas()
-    counts[table["model"], table["slot"]] = table["n"]
-
-    columns = ", ".join(f"{name} {kind}" for name, kind in urls.drop("text").dtypes)
-    scored = staged(urls.mapInArrow(_score(counts), f"{columns}, score double"))
+    urls = urls.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0)
+    # Neighbours stay together, and so do small partitions, as URLs of one block share its grams.
+    urls = staged(urls.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK_URLS)))
+    blocks = urls.count() // BLOCK_URLS + 1
+    urls = urls.withColumn("block", F.pmod(F.xxhash64("block"), F.lit(blocks)))
+
+    trains = lambda verdict: F.coalesce((F.col("fit.verdict") == verdict) & ~F.col("held_out"), F.lit(False))
+    held = urls.select("block", "text", trains("block").alias("rejected"), trains("allow").alias("accepted"))
+    held = held.mapInArrow(_count, "block long, gram long, rejected long, accepted long")
+    held = staged(held.groupBy("block", "gram").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")))
+    seen = staged(held.groupBy("gram").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")))
+    gains = held.select("block", "gram").join(_gains(seen), "gram")
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in urls.drop("text", "block").dtypes)
+    scored = staged(urls.groupBy("block").cogroup(gains.groupBy("block")).applyInArrow(_score, f"{columns}, score double"))
     threshold = _threshold(scored)
     verdict = F.coalesce("fit.verdict", F.when(F.col("score") < threshold, "block").otherwise("allow"))
     return scored.select(F.col("id").alias(id_col), "host", "path", "fit.rule", verdict.alias("verdict"), "score")
@@ -122,7 +138,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
 
 def _threshold(scored: DataFrame, steps: int = 100) -> float:
     """The score that best tells accepted from rejected URLs among those held out, each side weighing one half."""
-    held_out = scored.where(F.col("fit").isNotNull() & (F.pmod(F.xxhash64(F.concat("host", "path")), F.lit(HELD_OUT)) == 0))
+    held_out = scored.where(F.col("fit").isNotNull() & F.col("held_out"))
     step = F.greatest(F.lit(-10 * steps), F.least(F.lit(10 * steps), F.floor(F.col("score") * steps))).cast("int")
     rows = held_out.groupBy((F.col("fit.verdict") == "allow").cast("int").alias("accepted"), step.alias("step")).count().collect()
     shares = np.zeros((2, 20 * steps + 1))

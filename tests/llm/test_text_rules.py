@@ -2,7 +2,10 @@
 
 import base64
 import hashlib
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyarrow import fs
@@ -75,6 +78,34 @@ def test_longest_rule_decides_and_models_judge_the_rest(spark):
     assert judge_urls(pages.limit(0), SITE_RULES).count() == 0
 
 
+def test_scores_equal_exact_counts_of_all_grams(spark):
+    # Made-up paths of random letters: more different grams than a table of fixed size would tell apart.
+    r = random.Random(4)
+    urls = [f"http://{r.choice(['a.com', 'a.net/es', 'a.org'])}/{''.join(r.choices('abcdefghijklmnopqrstuvwxyz0123456789', k=60))}" for _ in range(3000)]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), SITE_RULES).collect()
+    texts = {r["page_id"]: "\0" * 5 + r["host"] + r["path"] for r in got}
+    hashed = spark.createDataFrame([(i, t[5:]) for i, t in texts.items()], "i long, t string").select("i", F.pmod(F.xxhash64("t"), F.lit(10)))
+    held_out = {i for i, h in hashed.collect() if h == 0}
+    counts = {"allow": Counter(), "block": Counter()}
+    for row in got:
+        if row["rule"] and row["page_id"] not in held_out:
+            t = texts[row["page_id"]]
+            for at in range(5, len(t)):
+                for k in range(6):
+                    counts[row["verdict"]].update([(t[at - k : at], ""), (t[at - k : at], t[at])])
+
+    def log_chance(model, t, at):
+        chance = 1 / 256
+        for k in range(6):
+            chance = (model[t[at - k : at], t[at]] + 2 * chance) / (model[t[at - k : at], ""] + 2)
+        return math.log(chance)
+
+    for row in got[::50]:
+        t = texts[row["page_id"]]
+        gains = [log_chance(counts["allow"], t, at) - log_chance(counts["block"], t, at) for at in range(5, len(t))]
+        assert row["score"] == pytest.approx(sum(gains) / len(gains), abs=1e-9)
+
+
 def test_patience_alignment_and_notices(spark):
     assert align("a x b c".split(), "a b y c".split()) == [(0, 0), (2, 1), (3, 3)]
     texts = ["x " * 5000 + "Released under the\n# MIT License", "licensed under CC BY-NC 4.0", "a license to thrill", None, ""]
