@@ -9,8 +9,10 @@ grams, which grows with the corpus. Each gram's part in the score is worked out
 block of URLs gets the parts of its own grams by a join. An unseen context leaves the prediction to the
 next shorter one.
 
-Defined results: a null URL and one without "://" have an empty host and path, fit no rule, and are
-scored as empty, which is neutral; if rules accept or reject nothing at all, what they leave is
+Rules look at host and path, the models at the whole URL with its query and fragment.
+
+Defined results: a null URL and one without "://" have an empty host and path and fit no rule; a null
+URL is scored as empty, which is neutral; if rules accept or reject nothing at all, what they leave is
 allowed; repeated rows are judged alike.
 """
 
@@ -40,6 +42,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), CAPITALS, SMALL), part(2)
 
 
+def whole_url(url: Column) -> Column:
+    """The URL with scheme and host in small letters, as capitals mean nothing there."""
+    start = F.regexp_extract(url, "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
+    rest = F.substring(url, F.length(start) + 1, F.length(url))
+    return F.coalesce(F.concat(F.translate(start, CAPITALS, SMALL), rest), F.lit(""))
+
+
 def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
     """The longest rule for this host or a domain above it with which the path begins, as (rule, verdict)."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -114,8 +123,8 @@ def _score(urls: pa.Table, gains: pa.Table) -> pa.Table:
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """(id, host, path, rule, verdict, score) of every row; `rules` maps "domain/path" to allow or block."""
     host, path = host_and_path(F.col(url_col))
-    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("text", F.concat("host", "path"))
+    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), whole_url(F.col(url_col)).alias("text"))
+    urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     urls = urls.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0)
     # Neighbours stay together, and so do small partitions, as URLs of one block share its grams.
     urls = staged(urls.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK_URLS)))

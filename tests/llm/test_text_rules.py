@@ -83,7 +83,7 @@ def test_scores_equal_exact_counts_of_all_grams(spark):
     r = random.Random(4)
     urls = [f"http://{r.choice(['a.com', 'a.net/es', 'a.org'])}/{''.join(r.choices('abcdefghijklmnopqrstuvwxyz0123456789', k=60))}" for _ in range(3000)]
     got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), SITE_RULES).collect()
-    texts = {r["page_id"]: "\0" * 5 + r["host"] + r["path"] for r in got}
+    texts = {i: "\0" * 5 + url for i, url in enumerate(urls)}
     hashed = spark.createDataFrame([(i, t[5:]) for i, t in texts.items()], "i long, t string").select("i", F.pmod(F.xxhash64("t"), F.lit(10)))
     held_out = {i for i, h in hashed.collect() if h == 0}
     counts = {"allow": Counter(), "block": Counter()}
@@ -106,6 +106,15 @@ def test_scores_equal_exact_counts_of_all_grams(spark):
         assert row["score"] == pytest.approx(sum(gains) / len(gains), abs=1e-9)
 
 
+def test_models_see_the_query_and_urls_without_a_scheme(spark):
+    good = [f"http://s{i}.com/show?topic=garden-rose-{i}" for i in range(200)]
+    bad = [f"http://s{i}.net/es/show?topic=casino-win-{i}" for i in range(200)]
+    new = ["http://t.org/show?topic=garden-rose-x", "http://t.org/show?topic=casino-win-x", "garden-rose-x", "casino-win-x"]
+    pages = spark.createDataFrame(list(enumerate(new + good + bad)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, SITE_RULES).collect()}
+    assert [got[i] for i in range(4)] == ["allow", "block", "allow", "block"]
+
+
 def test_patience_alignment_and_notices(spark):
     assert align("a x b c".split(), "a b y c".split()) == [(0, 0), (2, 1), (3, 3)]
     texts = ["x " * 5000 + "Released under the\n# MIT License", "licensed under CC BY-NC 4.0", "a license to thrill", None, ""]
