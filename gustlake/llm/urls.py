@@ -2,7 +2,8 @@
 
 All URLs that rules accept are counted into one variable-order Markov model and all that they reject
 into another. A URL that no rule fits is scored by the difference of its log-likelihoods per byte. The
-threshold is set on a tenth of the decided URLs, which the models haven't seen.
+threshold is set on a tenth of the decided URLs, which the models haven't seen, or on all decided URLs
+if that tenth has none accepted or none rejected.
 
 A gram is a byte with the ORDER bytes before it, as one integer. The models are an exact table of
 grams, which grows with the corpus. Each gram's part in the score is worked out there once, and every
@@ -146,13 +147,17 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_i
 
 
 def _threshold(scored: DataFrame, steps: int = 100) -> float:
-    """The score that best tells accepted from rejected URLs among those held out, each side weighing one half."""
-    held_out = scored.where(F.col("fit").isNotNull() & F.col("held_out"))
+    """The score that best tells accepted from rejected URLs, each side weighing one half.
+
+    Those held out are compared, or all if either side has none held out.
+    """
+    decided = scored.where(F.col("fit").isNotNull())
     step = F.greatest(F.lit(-10 * steps), F.least(F.lit(10 * steps), F.floor(F.col("score") * steps))).cast("int")
-    rows = held_out.groupBy((F.col("fit.verdict") == "allow").cast("int").alias("accepted"), step.alias("step")).count().collect()
-    shares = np.zeros((2, 20 * steps + 1))
-    for accepted, at, n in rows:
-        shares[accepted, at + 10 * steps] = n
+    accepted = (F.col("fit.verdict") == "allow").cast("int")
+    counts = np.zeros((2, 2, 20 * steps + 1))
+    for held_out, side, at, n in decided.groupBy(F.col("held_out").cast("int"), accepted, step).count().collect():
+        counts[held_out, side, at + 10 * steps] = n
+    shares = counts[1] if counts[1].sum(1).all() else counts.sum(0)
     if not shares.sum(1).all():
         return -np.inf
     below = np.cumsum(shares / shares.sum(1, keepdims=True), axis=1)

@@ -115,6 +115,16 @@ def test_models_see_the_query_and_urls_without_a_scheme(spark):
     assert [got[i] for i in range(4)] == ["allow", "block", "allow", "block"]
 
 
+def test_models_judge_also_if_no_rejected_url_is_held_out(spark):
+    good = [f"http://s{i}.com/garden/rose-{i}" for i in range(60)]
+    bad = [f"http://s{i}.net/es/casino-win-{i}" for i in range(60)]
+    urls = spark.createDataFrame([(u,) for u in good + bad], "url string")
+    urls = urls.where(~F.col("url").contains(".net/") | (F.pmod(F.xxhash64("url"), F.lit(10)) != 0))
+    new = spark.createDataFrame([("http://t.org/garden/rose-x",), ("http://t.org/es/casino-win-x",)], "url string")
+    got = judge_urls(urls.union(new).withColumn("page_id", F.col("url")), SITE_RULES).where("host = 't.org'").collect()
+    assert {r["path"]: r["verdict"] for r in got} == {"/garden/rose-x": "allow", "/es/casino-win-x": "block"}
+
+
 def test_patience_alignment_and_notices(spark):
     assert align("a x b c".split(), "a b y c".split()) == [(0, 0), (2, 1), (3, 3)]
     texts = ["x " * 5000 + "Released under the\n# MIT License", "licensed under CC BY-NC 4.0", "a license to thrill", None, ""]
