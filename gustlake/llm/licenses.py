@@ -7,7 +7,8 @@ first and the last of them, whichever is longer. So a notice is recognised with
 or left out, and wrapped in any way.
 
 Only stretches around a template's key words are aligned. These are its longest words, one more than
-may be missing, so every notice with enough coverage contains one.
+may be missing, so every notice with enough coverage contains one. Each key word has a stretch of its
+own, no longer than a notice that has the word there can be, so that notices may follow each other.
 
 Defined results: null and empty texts hold no notice; all of a long text is searched; rows that repeat
 an id are judged each by its own text.
@@ -120,23 +121,39 @@ def _find(text: str, templates: list[tuple[str, list[str], set[str]]]) -> list[t
     hits = [i for i, w in enumerate(words) if w in every]
     best: dict[str, tuple[float, int]] = {}
     for license_id, template, keys in templates if hits else ():
-        done = -1
-        for i in hits:
-            # A notice may be half as long again as its template. Stretches that overlap are one.
-            if words[i] not in keys or i < done:
-                continue
-            reach = len(template) * 3 // 2
-            begin, done = max(0, i - reach), i + reach
-            pairs = align(words[begin : done + reach], template)
-            if not pairs:
-                continue
-            # Words put in between count like words left out, as "BY-NC" isn't "BY".
-            share = len(pairs) / max(len(template), pairs[-1][0] - pairs[0][0] + 1)
+        # So many words without a partner may stand in a notice.
+        spare = int(len(template) * (1 / LEAST_COVERAGE - 1))
+        places = {key: [k for k, w in enumerate(template) if w == key] for key in keys}
+        for start in sorted({i - k for i in hits for k in places.get(words[i], ())}):
+            begin = max(0, start - spare)
+            share, first = _coverage(words[begin : start + len(template) + spare], template)
             if share >= LEAST_COVERAGE and share > best.get(license_id, (0, 0))[0]:
-                best[license_id] = (share, found[begin + pairs[0][0]].start())
+                best[license_id] = (share, found[begin + first].start())
     return [(license_id, *where) for license_id, where in best.items()]
 
 
+def _coverage(words: list[str], template: list[str]) -> tuple[float, int]:
+    """The best coverage in a stretch, and the first word that has a partner then.
+
+    A template's word may have found its partner in what follows or precedes the notice. So while the
+    pairs span more than the template, the outermost one with the wider gap is cut off and the rest aligned again.
+    """
+    best, begin, end = (0.0, 0), 0, len(words)
+    while pairs := align(words[begin:end], template):
+        first, last = pairs[0][0], pairs[-1][0]
+        # Words put in between count like words left out, as "BY-NC" isn't "BY".
+        share = len(pairs) / max(len(template), last - first + 1)
+        if share > best[0]:
+            best = share, begin + first
+        if last - first < len(template):
+            break
+        if pairs[1][0] - first > last - pairs[-2][0]:
+            begin += first + 1
+        else:
+            end = begin + last
+    return best
+
+
 def _holds_any(text: str, keys: list[str]) -> bool:
     return any(key in text for key in keys)
 

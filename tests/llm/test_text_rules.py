@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from gustlake.llm import warc
-from gustlake.llm.licenses import align, find_notices
+from gustlake.llm.licenses import NOTICES, align, find_notices, notices
 from gustlake.llm.pseudonyms import with_pseudonyms
 from gustlake.llm.queries import SITE_RULES
 from gustlake.llm.urls import judge_urls
@@ -133,6 +133,16 @@ def test_patience_alignment_and_notices(spark):
     assert found == {(0, "MIT", 10000), (1, "CC-BY-NC-4.0", 0)}
 
 
+def test_notices_are_found_beside_their_own_words():
+    prose = "some words of prose " * 5
+    for license_id, wordings in NOTICES.items():
+        for wording in wordings:
+            for text in (wording, f"{wording} {wording}", f"{wording} See LICENSE.", f"License: {wording} {wording} Released under the License"):
+                got = {name: (share, at) for name, share, at in notices(prose + text + " " + prose)}
+                assert got[license_id] == (1, len(prose) + text.index(wording)), text
+    assert notices(prose + "Released under the MIT License. See LICENSE.") == [("MIT", 1, len(prose))]
+
+
 @pytest.mark.parametrize("range_bytes", [70, 1000, 1 << 24])
 def test_archives_round_trip_for_any_range_size(spark, tmp_path, range_bytes):
     pages = [(i, f"http://a/{i}\r\nX: é", "same" if i % 3 == 0 else f"<p>{i}</p>" * (i * 40)) for i in range(1, 40)]
