@@ -1,6 +1,8 @@
 """Benchmark passages in documents, found also where they were edited.
 
-Benchmark items are cut into overlapping segments. By the q-gram lemma, a document that holds a
+Every verbatim excerpt of EXCERPT_BYTES or more is found, wherever in an item it begins; that is about
+ten words. For this, benchmark items are cut into overlapping segments that start so close to each other
+that each such excerpt holds a whole one. By the q-gram lemma, a document that holds a
 segment with at most k edits shares all but k * q of the segment's q-grams with it, and all of them on
 nearly the same diagonal (position in the document less position in the segment). So shared q-grams are
 counted per segment in overlapping bands of diagonals, only bands with enough of them are kept, and
@@ -28,10 +30,13 @@ from pyspark.sql import functions as F
 from gustlake.llm.tokens import pieces, text_bytes
 
 Q = 8
-SEGMENT_BYTES = 100
+#: The shortest excerpt that is always found.
+EXCERPT_BYTES = 64
+SEGMENT_BYTES = 48
+STRIDE = EXCERPT_BYTES - SEGMENT_BYTES + 1
 EDITS_PERCENT = 8
-#: A q-gram in more segments than this is left out, as far as the bound allows.
-COMMON = 4
+#: A q-gram in more segments than this is left out, as far as the bound allows. One place in an item is in up to three.
+COMMON = 6
 #: Benchmark text that a task holds at a time.
 BLOCK_BYTES = 8 << 20
 _TABLE_BITS = 22
@@ -65,12 +70,12 @@ class Segments(NamedTuple):
 
 
 def cut_segments(texts: list[str | None]) -> Segments:
-    """Index the items; each segment starts half a segment after the one before, the last ends its item."""
+    """Index the items; each segment starts STRIDE bytes after the one before, the last ends its item."""
     item, parts = [], []
     for i, text in enumerate(texts):
         data = _PLAIN[np.frombuffer((text or "").encode(), np.uint8)]
         last = max(0, len(data) - SEGMENT_BYTES)
-        for start in [*range(0, last, SEGMENT_BYTES // 2), last] if len(data) >= Q else []:
+        for start in [*range(0, last, STRIDE), last] if len(data) >= Q else []:
             item.append(i)
             parts.append(data[start : start + SEGMENT_BYTES])
     length = np.array([len(p) for p in parts], np.int64)

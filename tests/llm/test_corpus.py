@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gustlake.llm.decontamination import find_passages, without_passages
+from gustlake.llm.decontamination import EXCERPT_BYTES, find_passages, without_passages
 from gustlake.llm.earlier_matches import without_earlier_matches
 from gustlake.llm.graph import components
 from gustlake.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -129,6 +129,14 @@ def test_benchmark_passages_are_found_with_edits_and_clean_texts_stay(spark, doc
     assert clean.columns == docs.columns and clean.count() == docs.count()
 
 
+def test_every_excerpt_of_the_shortest_length_is_found_wherever_it_begins(spark):
+    item = "".join(random.Random(9).choices("abcdefghijklmnopqrstuvwxyz ", k=400))
+    texts = [(at, f"{prose(at, 20)} {item[at : at + EXCERPT_BYTES]} {prose(-at, 20)}") for at in range(400 - EXCERPT_BYTES + 1)]
+    docs = spark.createDataFrame([*texts, (1000, prose(1, 500))], "doc_id long, text string")
+    found = find_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in found) == [at for at, _ in texts]
+
+
 def test_packing_places_every_token_once(docs, corpus):
     tokenizers = pytest.importorskip("tokenizers")
     import os
