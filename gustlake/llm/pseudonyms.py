@@ -29,7 +29,14 @@ ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
 DATE = r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
 E_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
-ANY = "|".join([E_MAIL, PHONE, DATE, SOCIAL_SECURITY, ADDRESS, SECRET, CARD])
+#: Without a country code: an area in brackets, or digits grouped as is usual in North America, France or Spain.
+#: More groups of digits before or after make it a row of numbers.
+NATIONAL_PHONE = (
+    r"(?:(?<![0-9A-Za-z+])\((?:[0-9]{2,3}|0[0-9]{3,4})\)[ .-]?(?:[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{2,3}(?:[ .-][0-9]{2}){2,3})"
+    r"|(?<![0-9A-Za-z+(/.-])(?<![0-9] )(?:[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3} )[0-9]{4}|0[0-9](?:[ .-]?[0-9]{2}){4}"
+    r"|[6-9][0-9]{2}(?:[ -][0-9]{3}){2}|[6-9][0-9]{2}(?:[ -][0-9]{2}){3}))(?![0-9A-Za-z]|[ ./-][0-9])"
+)
+ANY = "|".join([E_MAIL, PHONE, DATE, SOCIAL_SECURITY, ADDRESS, SECRET, CARD, NATIONAL_PHONE])
 
 #: Dates are permuted within blocks of this many days squared, counted from 1900-01-01: about 200 years.
 DATE_SIDE = 270
@@ -164,6 +171,26 @@ def _address(key: str, text: Column) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), new).otherwise(text)
 
 
+def _day_first(key: str, text: Column) -> Column:
+    """A permutation of the dates dd/MM/yyyy whose day is over 12, as only these can't be read month first."""
+    start = F.lit("1900-01-01").cast("date")
+    date = F.to_date(F.try_to_timestamp(text, F.lit("dd/MM/yyyy")))
+    # These dates are numbered in a row; a month's first is as many days after 1900-01-01, less 12 for each month before.
+    number = F.datediff(date, start) - 12 * ((F.year(date) - 1900) * 12 + F.month(date))
+    first = lambda month: F.datediff(F.add_months(start, month), start) - 12 * month
+    block, within = F.floor(number / DATE_SIDE**2), F.pmod(number, F.lit(DATE_SIDE**2))
+    pair = _permute_pair(key, "day first", F.floor(within / DATE_SIDE), within % DATE_SIDE, (DATE_SIDE, DATE_SIDE))
+    moved = _bind(pair, lambda p: (block * DATE_SIDE**2 + p["left"] * DATE_SIDE + p["right"]).cast("int"))
+
+    def written(n: Column) -> Column:
+        # 4,800 months have 146,097 days. The month found so is at most one off.
+        near = F.floor(n / (146097 / 4800 - 12)).cast("int")
+        month = near - 1 + (first(near) <= n).cast("int") + (first(near + 1) <= n).cast("int")
+        return _bind(month, lambda m: F.date_format(F.date_add(F.add_months(start, m), (n - first(m) + 12).cast("int")), "dd/MM/yyyy"))
+
+    return F.when(F.day(date) > 12, _bind(moved, written))
+
+
 def _date(key: str, text: Column) -> Column:
     def same_format(form: str) -> Column:
         day = F.datediff(F.to_date(F.try_to_timestamp(text, F.lit(form))), F.lit("1900-01-01").cast("date"))
@@ -175,7 +202,7 @@ def _date(key: str, text: Column) -> Column:
     new = (
         F.when(text.contains("-"), same_format("yyyy-MM-dd"))
         .when(text.contains("."), same_format("dd.MM.yyyy"))
-        .otherwise(same_format("MM/dd/yyyy"))
+        .otherwise(F.coalesce(same_format("MM/dd/yyyy"), _day_first(key, text)))
     )
     return F.coalesce(new, text)
 
@@ -184,6 +211,7 @@ def pseudonym(key: str, text: Column) -> Column:
     """What stands in for a value that one of the patterns has found."""
     whole = lambda pattern: text.rlike(f"^(?:{pattern})$")
     country = F.regexp_extract(text, r"^\+(?:1(?=[ .(-])|[0-9]{1,3}(?=[ .(-])|[0-9])", 0)
+    area = F.regexp_extract(text, r"^\(?[0-9]", 0)
     name = F.split_part(text, F.lit("@"), F.lit(1))
     after = lambda start: F.substring(text, F.length(start) + 1, F.length(text))
     return (
@@ -193,6 +221,8 @@ def pseudonym(key: str, text: Column) -> Column:
         .when(whole(SOCIAL_SECURITY), _social_security(key, text))
         .when(whole(ADDRESS), _address(key, text))
         .when(whole(CARD), _card(key, text))
+        # The first digit stays, as some groupings are known by it.
+        .when(whole(NATIONAL_PHONE), F.concat(area, _permute_digits(key, "phone", after(area))))
         .otherwise(_permute_characters(key, "secret", text, letters=6))
     )
 

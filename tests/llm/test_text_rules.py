@@ -26,10 +26,16 @@ VALUES = {
     "152.143.123.131": r"\d+(\.\d+){3}",
     "2024-02-29": r"\d{4}-\d{2}-\d{2}",
     "29.02.2024": r"\d{2}\.\d{2}\.\d{4}",
+    "12/25/1980": r"(0\d|1[0-2])/\d{2}/\d{4}",
+    "25/12/1980": r"(1[3-9]|[23]\d)/\d{2}/\d{4}",
+    "(017) 555-7713": r"\(0\d{2}\) \d{3}-\d{4}",
+    "017-555-7713": r"0\d{2}-\d{3}-\d{4}",
+    "01 99 00 12 34": r"0\d( \d{2}){4}",
+    "612 345 678": r"6\d{2} \d{3} \d{3}",
     "ab.34@mail.example.com": r"[a-z]{2}\.\d{2}@mail\.example\.com",
     "24be64439e3e49cf46b2d7c90f3602a3d0b907ff": r"(\d\d[a-f]{2}\d{5}[a-f]\d[a-f]\d\d[a-f]{2}\d\d[a-f]\d[a-f]\d[a-f]\d\d[a-f]\d{4}[a-f]\d[a-f]\d[a-f]\d{3}[a-f]{2})",
 }
-INVALID = ["4111111111111112", "666-12-3456", "999.1.1.1", "2023-02-30", "12345", "3.14"]
+INVALID = ["4111111111111112", "666-12-3456", "999.1.1.1", "2023-02-30", "12345", "3.14", "31/02/1980", "100 200 3000 400", "(2020) 585-5920"]
 
 
 def luhn(number):
@@ -55,6 +61,14 @@ def test_pseudonyms_of_different_values_differ(spark):
     assert dates.select(with_pseudonyms("secret", F.col("text"))["text"].alias("t")).distinct().count() == 20000
 
 
+def test_day_first_dates_are_permuted_among_themselves(spark):
+    days = spark.range(73000).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("day")).where("day(day) > 12")
+    texts = days.select(F.date_format("day", "dd/MM/yyyy").alias("text"))
+    hidden = texts.select(with_pseudonyms("secret", F.col("text"))["text"].alias("t"))
+    valid = hidden.where(F.to_date(F.try_to_timestamp("t", F.lit("dd/MM/yyyy"))).isNotNull() & (F.substring("t", 1, 2) > "12"))
+    assert valid.distinct().count() == texts.count()
+
+
 def test_longest_rule_decides_and_models_judge_the_rest(spark):
     urls = {
         1: ("http://www.example.com/en/1?q#f", "www.example.com/en/", "allow"),
