@@ -273,10 +273,17 @@ def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each component: that with its smallest id. Rows without an id all stay."""
-    groups = staged(near_duplicates(docs, id_col, text_col).select(F.col("id").alias(id_col), "component").where("component is not null"))
-    copies = groups.where(F.col(id_col) != F.col("component")).select(id_col).distinct()
-    kept = docs.join(copies, id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
-    if groups.groupBy(id_col).count().where("count > 1").isEmpty():
-        return kept
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).union(kept.where(F.col(id_col).isNull()))
+    """One document of each component: that with its smallest id. Rows without an id all stay.
+
+    Where ids repeat, a document is known by its id and its text's hash, and rows equal in both are one.
+    """
+    if docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").isEmpty():
+        groups = near_duplicates(docs, id_col, text_col)
+        copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_col))
+        return docs.join(copies, id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(key.alias("key"), F.struct("*").alias("row"))
+    groups = near_duplicates(rows.select("key", F.col(f"row.{text_col}").alias("text")), "key", "text")
+    copies = groups.where("id <> component").select(F.col("id").alias("key")).distinct()
+    kept = rows.join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
+    return kept.union(docs.where(F.col(id_col).isNull()))

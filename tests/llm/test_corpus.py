@@ -81,6 +81,12 @@ def test_near_duplicates_match_all_pairs(docs, corpus):
     assert sorted(i for i in ids if i is not None) == sorted(i for i in root if find(i) == i) and ids.count(None) == 2
 
 
+def test_rows_that_share_an_id_are_kept_or_removed_by_their_own_text(spark):
+    rows = [(1, prose(1, 90)), (2, prose(1, 90)), (2, prose(2, 90)), (3, prose(3, 90)), (3, prose(4, 90)), (3, prose(4, 90)), (4, prose(4, 90))]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([rows[0], rows[2], rows[3], rows[4]])
+
+
 def test_components_of_a_path_a_star_and_loops(spark):
     path = [(i, i + 1) for i in range(30)]
     star = [(100, i) for i in range(101, 160)] + [(99, 159), (99, 99)]
