@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from gustlake.llm import quality
 from gustlake.llm.decontamination import find_passages
 from gustlake.llm.earlier_matches import without_earlier_matches
+from gustlake.llm.infill import fill_in_middle, restore_documents
 from gustlake.llm.licenses import find_notices
 from gustlake.llm.near_duplicates import near_duplicates
 from gustlake.llm.packing import pack
 from gustlake.llm.pseudonyms import pseudonym_key, with_pseudonyms
 from gustlake.llm.repeated_passages import without_repeated_passages
+from gustlake.llm.resampling import resample
+from gustlake.llm.shared_lines import without_shared_lines
 from gustlake.llm.staging import staged
 from gustlake.llm.urls import judge_urls
 from gustlake.llm.warc import page_id, read_archives, write_archives
@@ -110,3 +113,20 @@ def earlier_matches_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document an earlier one has too, and a checksum of the rest."""
     kept = without_earlier_matches(spark.read.parquet(f"{folder}/documents.parquet"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, and checksums of the result and of the text rebuilt from it."""
+    rearranged = fill_in_middle(spark.read.parquet(f"{folder}/documents.parquet"))
+    return restore_documents(rearranged).drop("text")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and which tenth of the documents is drawn by that."""
+    return resample(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def shared_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because many others have them, and a checksum of the rest."""
+    kept = without_shared_lines(spark.read.parquet(f"{folder}/documents.parquet"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
