@@ -11,6 +11,9 @@ range bounds are two numbers from one global aggregate, computed once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,6 +115,10 @@ def measurement_gaps(
     hours = runs.select(
         spec.entity, F.explode(F.sequence("run.start", "run.end", _step(spec))).alias(spec.time)
     )
+    return _as_gaps(hours, spec)
+
+
+def _as_gaps(hours: DataFrame, spec: FeedSpec) -> DataFrame:
     return hours.select(
         spec.time,
         utc_date(spec.time).alias("measurement_date"),
@@ -121,6 +128,20 @@ def measurement_gaps(
     )
 
 
+def gaps_on_days(measurements: DataFrame, roster: DataFrame, days: Sequence[date], spec: FeedSpec, bounds: Bounds) -> DataFrame:
+    """The gaps of single days, within the range of expected hours.
+
+    ``measurements`` needs no rows of other days. Each entity's hours are made
+    from its roster row, as many as the days have.
+    """
+    lo, hi = time_bounds(measurements, spec, bounds)
+    start = lambda day: F.timestamp_seconds(F.unix_date(day) * 86400)
+    day = _spread_ids(roster, spec).select(spec.entity, F.explode(F.lit(list(days)).cast("array<date>")).alias("measurement_date"))
+    first, end = F.greatest(lo, start("measurement_date")), F.least(hi, start(F.date_add("measurement_date", 1)) - _step(spec))
+    expected = day.where(first <= end).select("*", F.explode(F.sequence(first, end, _step(spec))).alias(spec.time))
+    return _as_gaps(expected.join(measurements, [spec.entity, spec.time], "left_anti"), spec)
+
+
 def outages(measurements: DataFrame, rejects: DataFrame, roster: DataFrame, spec: FeedSpec, power: str = "power_output") -> DataFrame:
     """Each unbroken run of missing hours, with what arrived meanwhile and the energy probably lost.
 

@@ -2,7 +2,9 @@
 
 Each layer is rebuilt from the whole layer below it, so late and restated
 readings are absorbed on the next run. Every hand-over between layers goes
-through a written table, which also cuts the lineage.
+through a written table, which also cuts the lineage. Readers see all tables
+of a run at once, when the last of them is written. To apply late readings
+without rebuilding all history, see :mod:`gustlake.plans.refresh`.
 """
 
 from __future__ import annotations
@@ -46,23 +48,30 @@ class Layers:
         return tables.qualified(self.bronze, self.raw_table, self.catalog)
 
 
-def write_silver(spark: SparkSession, raw: DataFrame, roster: DataFrame, spec: FeedSpec, layers: Layers) -> SilverOutputs:
+def write_silver(
+    spark: SparkSession, raw: DataFrame, roster: DataFrame, spec: FeedSpec, layers: Layers, release: tables.Release | None = None
+) -> SilverOutputs:
     """Rebuild the three silver tables from the whole raw history.
 
     Classified rows and winners are staged once in a scratch folder;
     measurements and rejects are written from them, and gaps are derived from
     the written measurements table. The scratch folder is removed once the
-    three tables are written.
+    three tables are written. Given a ``release``, the tables are left for the
+    caller to publish with others.
     """
     layers.ensure(spark)
     spec = spec.started()
     stage = scratch_path(spark, "silver")
     build = SilverBuild(raw, roster, spec, stage)
-    tables.overwrite_table(build.measurements, layers.silver, silver_plan.MEASUREMENT_TABLE, layers.catalog)
-    tables.overwrite_table(build.rejects, layers.silver, silver_plan.REJECT_TABLE, layers.catalog)
-    written = tables.read_table(spark, layers.silver, silver_plan.MEASUREMENT_TABLE, layers.catalog)
-    tables.overwrite_table(gaps.measurement_gaps(written, roster, spec), layers.silver, silver_plan.GAP_TABLE, layers.catalog)
+    own = release or tables.Release(spark, layers.catalog)
+    keep = lambda df, table: own.write(df, layers.silver, table, by="measurement_date")
+    measurements = keep(build.measurements, silver_plan.MEASUREMENT_TABLE)
+    rejects = keep(build.rejects, silver_plan.REJECT_TABLE)
+    missing = keep(gaps.measurement_gaps(measurements, roster, spec), silver_plan.GAP_TABLE)
     remove_own_folder(spark, stage)
+    if release:
+        return SilverOutputs(measurements, rejects, missing)
+    own.publish()
     return read_silver(spark, layers)
 
 
@@ -75,24 +84,47 @@ def read_silver(spark: SparkSession, layers: Layers) -> SilverOutputs:
 
 
 def write_gold(
-    spark: SparkSession, spec: FeedSpec, layers: Layers, hours: int | None = None, sigma: float | None = None
+    spark: SparkSession,
+    spec: FeedSpec,
+    layers: Layers,
+    hours: int | None = None,
+    sigma: float | None = None,
+    silver: SilverOutputs | None = None,
+    release: tables.Release | None = None,
 ) -> DataFrame:
-    """Rebuild both gold tables from the silver tables read by name.
+    """Rebuild both gold tables from the silver tables, by default those read by name.
 
     Returns every summary column followed by the anomaly columns. Both come
     from one scoring pass over the written summary, so no join is needed.
+    Given a ``release``, the tables are left for the caller to publish with others.
     """
     layers.ensure(spark)
     spec = spec.started()
-    s = read_silver(spark, layers)
+    s = silver or read_silver(spark, layers)
     summary = gold_plan.build_summary(s.measurements, s.rejects, s.gaps, spec, hours)
-    tables.overwrite_table(summary, layers.gold, gold_plan.SUMMARY_TABLE, layers.catalog)
-    written = tables.read_table(spark, layers.gold, gold_plan.SUMMARY_TABLE, layers.catalog)
+    own = release or tables.Release(spark, layers.catalog)
+    written = own.write(summary, layers.gold, gold_plan.SUMMARY_TABLE)
     scored = anomaly.score(written, spec, sigma)
-    tables.overwrite_table(scored.select(*anomaly.ANOMALY_COLUMNS), layers.gold, gold_plan.ANOMALY_TABLE, layers.catalog)
+    own.write(scored.select(*anomaly.ANOMALY_COLUMNS), layers.gold, gold_plan.ANOMALY_TABLE)
+    if not release:
+        own.publish()
     return gold_plan.combined(scored, written.columns)
 
 
+def rebuild(spark: SparkSession, raw: DataFrame, roster: DataFrame, spec: FeedSpec, layers: Layers) -> DataFrame:
+    """Rebuild all five tables from the raw history and show them to readers together; return gold rows.
+
+    If this fails, readers keep the tables of the run before.
+    """
+    layers.ensure(spark)
+    spec = spec.started()
+    release = tables.Release(spark, layers.catalog)
+    silver = write_silver(spark, raw, roster, spec, layers, release)
+    gold = write_gold(spark, spec, layers, silver=silver, release=release)
+    release.publish()
+    return gold
+
+
 def run_end_to_end(
     spark: SparkSession,
     landing_root: str,
@@ -117,8 +149,7 @@ def run_end_to_end(
         spark, landing_root, layers.raw, checkpoint, spec, spec.run_id, relative_to, ingestion_time
     )
     ingest.reingest_changed(spark, landing_root, layers.raw, spec, spec.run_id, relative_to, ingestion_time)
-    write_silver(spark, spark.table(layers.raw), roster, spec, layers)
-    return write_gold(spark, spec, layers)
+    return rebuild(spark, spark.table(layers.raw), roster, spec, layers)
 
 
 def reingest_and_rebuild(

@@ -84,11 +84,15 @@ class SilverBuild:
     there once, so rule rejects, winners and superseded copies read parsed
     columns instead of each parsing the raw text again; the winners, which
     measurements, superseded copies and imputation rejects all start from,
-    and the imputed winners are written there too.
+    and the imputed winners are written there too. With ``days``, rows of
+    (entity, measurement_date), only the readings of those days are built.
     """
 
-    def __init__(self, raw: DataFrame, roster: DataFrame, spec: FeedSpec, stage: str | None = None):
+    def __init__(
+        self, raw: DataFrame, roster: DataFrame, spec: FeedSpec, stage: str | None = None, days: DataFrame | None = None
+    ):
         self.raw = raw
+        self.days = days
         self.roster = roster
         self.spec = spec.started()
         self.stage = stage
@@ -99,7 +103,8 @@ class SilverBuild:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse.parse_typed_values(self.conformed, self.spec)
+        parsed = parse.parse_typed_values(self.conformed, self.spec)
+        return parsed if self.days is None else parsed.join(self.days, [self.spec.entity, "measurement_date"], "left_semi")
 
     @cached_property
     def fleet_size(self):
@@ -161,7 +166,8 @@ class SilverBuild:
         run_id = F.lit(self.spec.run_id).alias("pipeline_run_id")
         return self.complete.select(*measurement_columns(self.spec)[:-1], run_id)
 
-    def _as_rejects(self, df: DataFrame, filled: bool) -> DataFrame:
+    def as_rejects(self, df: DataFrame, filled: bool = False) -> DataFrame:
+        """The rejects table's rows for readings that were turned down; ``filled`` if fill values were tried."""
         spec = self.spec
         measures = [
             (F.col(m.name) if filled else F.col(m.original)).alias(m.name) for m in spec.measures
@@ -181,9 +187,9 @@ class SilverBuild:
     def rejects(self) -> DataFrame:
         """Bag union of rule, duplicate and imputation rejects."""
         return (
-            self._as_rejects(self.rule_rejects, filled=False)
-            .unionByName(self._as_rejects(self.superseded, filled=False))
-            .unionByName(self._as_rejects(self.unimputable, filled=True))
+            self.as_rejects(self.rule_rejects)
+            .unionByName(self.as_rejects(self.superseded))
+            .unionByName(self.as_rejects(self.unimputable, filled=True))
         )
 
     @cached_property

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gustlake.operators import gaps
 from gustlake.plans import pipeline
 from gustlake.session import checkpoint_root
+from gustlake.sources import tables
 from gustlake.spec import TURBINES
 
 from .helpers import roster, utc
@@ -39,7 +40,8 @@ def test_appended_reading_reaches_gold_and_nothing_loads_twice(spark, tmp_path):
     assert len({t for pair in times for t in pair}) == 1
 
     scratch = checkpoint_root(spark).removeprefix("file:")
-    for name in (layers.raw, "silver_p1.wind_turbine_measurements", "gold_p1.turbine_power_summary_24h"):
+    stored = (tables.stored_table(spark, *name) for name in (("silver_p1", "wind_turbine_measurements"), ("gold_p1", "turbine_power_summary_24h")))
+    for name in (layers.raw, *stored):
         location = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
         assert not location.removeprefix("file:").startswith(scratch)
 
