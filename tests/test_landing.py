@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gustlake.sources import landing, tables
 from gustlake.spec import TURBINES
-from gustlake.streaming import ingest
+from gustlake.streaming import ingest, load_record
 
 from .helpers import utc
 
@@ -122,6 +122,24 @@ def test_changed_file_is_loaded_again_whole(spark, tmp_path):
     assert sum(r["pipeline_run_id"] == "run-2" for r in rows) == 2
 
 
+def test_each_file_version_is_read_once_and_recorded(spark, tmp_path):
+    root, table = str(tmp_path / "in"), "bronze_t7.raw"
+    reading = "2022-03-01 00:00:00,1,5,10,1"
+    write(root, "/data_group_1.csv", [HEADER, reading], utc(2022, 3, 1, 1))
+    write(root, "/only_header.csv", [HEADER], utc(2022, 3, 1, 1))
+    tables.ensure_namespaces(spark, "bronze_t7", location_root=str(tmp_path / "wh"))
+    ingest.ingest_landing(spark, root, table, str(tmp_path / "ckpt"), TURBINES, "run-1", relative_to=root)
+    load = lambda run: {r["source_file"]: r["data_lines"] for r in ingest.reingest_changed(spark, root, table, TURBINES, run, relative_to=root).collect()}
+    assert load("run-2") == {"/only_header.csv": 0} and load("run-3") == {}
+
+    # A load whose run ended before it was recorded is found by its partition, and not loaded again.
+    write(root, "/data_group_2.csv", [HEADER, reading, reading], utc(2022, 3, 2))
+    ingest.append_to_table(landing.read_landing(spark, f"{root}/data_group_2.csv", TURBINES, "run-4", root), table, "lost")
+    assert load("run-5") == {}
+    record = {(r["source_file"], r["loaded_by"], r["row_count"]) for r in load_record.up_to_date(spark, table).collect()}
+    assert record == {("/data_group_1.csv", "history", 1), ("/only_header.csv", "run-2", 0), ("/data_group_2.csv", "run-4", 2)}
+
+
 def test_changed_files_from_listing(spark):
     listing = spark.createDataFrame(
         [("/a.csv", utc(2022, 3, 1), 3), ("/b.csv", utc(2022, 3, 2), 4), ("/c.csv", utc(2022, 3, 1), 1)],
