@@ -3,7 +3,8 @@
 An archive is a series of gzip members, one for each record, so it can be read from any member on. The
 reader cuts files into byte ranges. A task looks for gzip's magic number in its range and decodes what
 follows it; only if that begins with a WARC header is it a record. From there on members follow one
-another. A record belongs to the range in which it starts, however far it reaches.
+another. A record belongs to the range in which it starts, however far it reaches. One that is cut off or
+damaged gives a row of type `damaged`, and the search goes on behind its start.
 
 Of pages with equal payloads, that with the smallest id is written as a response and the others as
 revisits that refer to it.
@@ -34,6 +35,9 @@ from gustlake.llm.staging import staged
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 << 20
 _CHUNK = 1 << 20
+_HEAD, _STEP = 1 << 10, 16 << 10
+#: The type of records that are cut off or don't match their checksums.
+DAMAGED = "damaged"
 _ID_PREFIX = "urn:x-page:"
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = (
@@ -112,22 +116,50 @@ def write_archives(
     return staged(marked.mapInArrow(_write(folder, date), "records long")).agg(F.sum("records")).first()[0] or 0
 
 
-def _member(file: pa.NativeFile, start: int, head_only: bool = False) -> tuple[bytes, int] | None:
-    """What the gzip member at `start` holds and where it ends; None if there is none."""
-    unpacker, out, at = zlib.decompressobj(31), [], start
-    file.seek(start)
+class _Window:
+    """A file's bytes from `at` on, read once and kept until they are passed."""
+
+    def __init__(self, file: pa.NativeFile, at: int):
+        file.seek(at)
+        self.at, self._file, self._data, self._passed = at, file, b"", 0
+
+    def look(self, ahead: int, size: int) -> bytes:
+        """Up to `size` bytes that begin `ahead` bytes after this place; empty at the end of the file."""
+        while len(self._data) < self._passed + ahead + size and (more := self._file.read(_CHUNK)):
+            self._data, self._passed = self._data[self._passed :] + more, 0
+        return self._data[self._passed + ahead : self._passed + ahead + size]
+
+    def move(self, size: int) -> None:
+        self.at += size
+        self._passed += size
+
+    def find(self, what: bytes, end: int) -> None:
+        """Move on to the next `what` that begins before `end`, or else to `end`."""
+        while self.at < end:
+            seen = self.look(0, _STEP)
+            place = seen.find(what)
+            self.move(place if place >= 0 else min(end - self.at, max(1, len(seen) - len(what) + 1)))
+            if place >= 0:
+                return
+
+
+def _member(window: _Window) -> tuple[bytes, bool]:
+    """What the gzip member at the window's place holds, and whether it is whole; passes it if it is a whole record."""
+    unpacker, out, size = zlib.decompressobj(31), [], 0
     try:
         while not unpacker.eof:
-            data = file.read(4096 if head_only else _CHUNK)
+            # The first bytes alone tell whether this is a record, even if what follows is damaged.
+            data = window.look(size, _STEP if out else _HEAD)
             if not data:
-                return None
-            at += len(data)
+                return b"".join(out), False
             out.append(unpacker.decompress(data))
-            if head_only and sum(map(len, out)) >= 5:
-                break
+            size += len(data)
+            if len(out) == 1 and not out[0].startswith(b"WARC/"):
+                return b"", False
     except zlib.error:
-        return None
-    return b"".join(out), at - len(unpacker.unused_data)
+        return b"".join(out), False
+    window.move(size - len(unpacker.unused_data))
+    return b"".join(out), True
 
 
 def _headers(text: bytes) -> dict[str, str]:
@@ -135,15 +167,21 @@ def _headers(text: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def _parse(record: bytes, with_payload: bool) -> dict:
+def _damaged(record_id: str | None = None) -> dict:
+    return {"record_type": DAMAGED, "record_id": record_id}
+
+
+def _parse(record: bytes, is_whole: bool, with_payload: bool) -> dict:
+    if not is_whole:
+        return _damaged()
     head, _, rest = record.partition(b"\r\n\r\n")
     warc = _headers(head)
     block = rest[: int(warc["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n") if warc.get("content-type", "").startswith("application/http") else (b"", b"", block)
     revisit, digest = warc.get("warc-type") == "revisit", warc.get("warc-payload-digest", "").removeprefix("sha1:")
-    if not revisit and digest and digest != _digest(payload):
-        raise ValueError(f"{warc.get('warc-record-id')}: the payload doesn't match its digest")
     bare = lambda name: warc[name].strip("<>") if name in warc else None
+    if not revisit and digest and digest != _digest(payload):
+        return _damaged(bare("warc-record-id"))
     return {
         "record_type": warc.get("warc-type"),
         "record_id": bare("warc-record-id"),
@@ -155,26 +193,19 @@ def _parse(record: bytes, with_payload: bool) -> dict:
     }
 
 
-def _records(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
-    """The records that start in the byte range."""
-    at = start
-    while at < end:
-        # Up to the first record, any magic number is only a candidate.
-        file.seek(at)
-        window = file.read(min(_CHUNK, end - at) + len(MAGIC) - 1)
-        found = window.find(MAGIC)
-        if found < 0:
-            at += max(1, len(window) - len(MAGIC) + 1)
-            continue
-        at += found
-        head = _member(file, at, head_only=True) if at < end else None
-        if head is None or not head[0].startswith(b"WARC/"):
-            at += 1
-            continue
-        while at < end and (member := _member(file, at)):
-            record, at = member
-            if record.startswith(b"WARC/"):
-                yield record
+def _records(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[bytes, bool]]:
+    """The records that start in the byte range, and whether each is whole."""
+    window = _Window(file, start)
+    while True:
+        # After anything but a whole record, a magic number is only a candidate.
+        window.find(MAGIC, end)
+        if window.at >= end:
+            return
+        record, is_whole = _member(window)
+        if record:
+            yield record, is_whole
+        if not is_whole:
+            window.move(1)
 
 
 def _read(with_payload: bool):
@@ -186,8 +217,8 @@ def _read(with_payload: bool):
                 store, path = _file_system(row["path"])
                 with store.open_input_file(path) as file:
                     rows, size = [], 0
-                    for record in _records(file, row["start"], row["end"]):
-                        rows.append(_parse(record, with_payload))
+                    for record, is_whole in _records(file, row["start"], row["end"]):
+                        rows.append(_parse(record, is_whole, with_payload))
                         size += len(record) if with_payload else 200
                         if size > 4 * _CHUNK:
                             yield pa.RecordBatch.from_pylist(rows, schema)
