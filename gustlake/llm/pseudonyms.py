@@ -27,7 +27,8 @@ SOCIAL_SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
 DATE = r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
-E_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# The domain is one class of characters, as a repeated group takes stack for each of its labels.
+E_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 #: Without a country code: an area in brackets, or digits grouped as is usual in North America, France or Spain.
 #: More groups of digits before or after make it a row of numbers.
@@ -40,6 +41,8 @@ ANY = "|".join([E_MAIL, PHONE, DATE, SOCIAL_SECURITY, ADDRESS, SECRET, CARD, NAT
 
 #: Dates are permuted within blocks of this many days squared, counted from 1900-01-01: about 200 years.
 DATE_SIDE = 270
+#: The first and last day of the years 1 to 9999, counted so, and the same for `_day_first`'s numbers.
+DAYS, DAY_FIRST_NUMBERS = (-693595, 2958463), (-420139, 1792063)
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -171,6 +174,23 @@ def _address(key: str, text: Column) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), new).otherwise(text)
 
 
+def _permute_day(key: str, kind: str, number: Column, valid: tuple[int, int]) -> Column:
+    """A permutation of the valid numbers within blocks of DATE_SIDE squared.
+
+    The first and last block reach beyond what is valid, so there a number is permuted until it is
+    valid again. As each time at least half of the block is, 64 times are enough.
+    """
+
+    def once(number: Column) -> Column:
+        block, within = F.floor(number / DATE_SIDE**2), F.pmod(number, F.lit(DATE_SIDE**2))
+        pair = _permute_pair(key, kind, F.floor(within / DATE_SIDE), within % DATE_SIDE, (DATE_SIDE, DATE_SIDE))
+        return _bind(pair, lambda p: (block * DATE_SIDE**2 + p["left"] * DATE_SIDE + p["right"]).cast("int"))
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(64)), once(number), lambda n, _: F.when(n.between(*valid), n).otherwise(_bind(n, once))
+    )
+
+
 def _day_first(key: str, text: Column) -> Column:
     """A permutation of the dates dd/MM/yyyy whose day is over 12, as only these can't be read month first."""
     start = F.lit("1900-01-01").cast("date")
@@ -178,9 +198,7 @@ def _day_first(key: str, text: Column) -> Column:
     # These dates are numbered in a row; a month's first is as many days after 1900-01-01, less 12 for each month before.
     number = F.datediff(date, start) - 12 * ((F.year(date) - 1900) * 12 + F.month(date))
     first = lambda month: F.datediff(F.add_months(start, month), start) - 12 * month
-    block, within = F.floor(number / DATE_SIDE**2), F.pmod(number, F.lit(DATE_SIDE**2))
-    pair = _permute_pair(key, "day first", F.floor(within / DATE_SIDE), within % DATE_SIDE, (DATE_SIDE, DATE_SIDE))
-    moved = _bind(pair, lambda p: (block * DATE_SIDE**2 + p["left"] * DATE_SIDE + p["right"]).cast("int"))
+    moved = _permute_day(key, "day first", number, DAY_FIRST_NUMBERS)
 
     def written(n: Column) -> Column:
         # 4,800 months have 146,097 days. The month found so is at most one off.
@@ -193,11 +211,9 @@ def _day_first(key: str, text: Column) -> Column:
 
 def _date(key: str, text: Column) -> Column:
     def same_format(form: str) -> Column:
-        day = F.datediff(F.to_date(F.try_to_timestamp(text, F.lit(form))), F.lit("1900-01-01").cast("date"))
-        block, within = F.floor(day / DATE_SIDE**2), F.pmod(day, F.lit(DATE_SIDE**2))
-        pair = _permute_pair(key, "date", F.floor(within / DATE_SIDE), within % DATE_SIDE, (DATE_SIDE, DATE_SIDE))
-        moved = _bind(pair, lambda p: (block * DATE_SIDE**2 + p["left"] * DATE_SIDE + p["right"]).cast("int"))
-        return F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), moved), form)
+        start = F.lit("1900-01-01").cast("date")
+        day = F.datediff(F.to_date(F.try_to_timestamp(text, F.lit(form))), start)
+        return F.date_format(F.date_add(start, _permute_day(key, "date", day, DAYS)), form)
 
     new = (
         F.when(text.contains("-"), same_format("yyyy-MM-dd"))
