@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
@@ -34,27 +35,51 @@ SEPARATOR_ID = 0
 NUMBERING_GROUPS = 256
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG = 50_000
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG)
+
+
+class Tokenizer(NamedTuple):
+    """Encoders with one vocabulary: the first splits a text into words, the other takes it as one piece."""
+
+    text: tiktoken.Encoding
+    one_piece: tiktoken.Encoding
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> tiktoken.Encoding:
+def load_tokenizer(path: str) -> Tokenizer:
     """The byte-level BPE vocabulary of a tokenizers JSON file, with tiktoken's faster encoder.
 
-    Both give the same ids if ids follow the order of merges, which is checked. Special tokens are
-    read as ordinary text.
+    Both give the same ids if ids follow the order of merges, which is checked.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    vocabulary, special = spec["model"]["vocab"], {token["content"] for token in spec.get("added_tokens", ())}
+    vocabulary, special = spec["model"]["vocab"], {token["content"]: token["id"] for token in spec.get("added_tokens", ())}
     merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
     ids = [vocabulary[token] for token in merged]
     if ids != sorted(ids):
         raise ValueError(f"{path}: ids don't follow the order of merges")
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoder = lambda pattern: tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+    return Tokenizer(encoder(_SPLIT), encoder("(?s:.+)"))
+
+
+def encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    """The ids of a text, in which special tokens count as such.
+
+    White space before a word is merged alone, but for its last character. Very long stretches of it are
+    encoded apart, as looking for their end is more than the encoder can do.
+    """
+    ids, at = [], 0
+    for space in _LONG_SPACE.finditer(text) if len(text) > _LONG else ():
+        end = space.end() - (space.end() < len(text))
+        ids += tokenizer.text.encode(text[at : space.start()], allowed_special="all")
+        ids += tokenizer.one_piece.encode_ordinary(text[space.start() : end])
+        at = end
+    return ids + tokenizer.text.encode(text[at:], allowed_special="all")
 
 
 class Slots(NamedTuple):
@@ -136,7 +161,7 @@ def _cut(tokenizer: str, capacity: int):
         for batch in batches:
             rows: list[tuple] = []
             for i, text in enumerate(batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), SEPARATOR_ID], "<u4")
+                ids = np.array([*encode(encoding, text.as_py() or ""), SEPARATOR_ID], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity)
