@@ -4,7 +4,8 @@ Words that occur once in a stretch of text and once in a template anchor the two
 longest run of anchors in the same order is kept, and the gaps between them are aligned the same way.
 Coverage is the share of words that have found a partner, in the template or in the stretch between the
 first and the last of them, whichever is longer. So a notice is recognised with a few words changed, added
-or left out, and wrapped in any way.
+or left out, and wrapped in any way. But words that tell licenses apart, such as version numbers, must all
+have a partner, and none may be added.
 
 Only stretches around a template's key words are aligned. These are its longest words, one more than
 may be missing, so every notice with enough coverage contains one. Each key word has a stretch of its
@@ -41,6 +42,18 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
+    "CC-BY-3.0": ["Licensed under CC BY 3.0.", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -54,6 +67,8 @@ NOTICES = {
     ],
 }
 LEAST_COVERAGE = 0.85
+#: Besides all words with a digit.
+TELLING = {"lesser", "library", "affero", "nc", "noncommercial", "sa", "sharealike", "nd", "noderivatives", "noderivs"}
 
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
@@ -132,6 +147,10 @@ def _find(text: str, templates: list[tuple[str, list[str], set[str]]]) -> list[t
     return [(license_id, *where) for license_id, where in best.items()]
 
 
+def _telling(words: list[str]) -> list[str]:
+    return [word for word in words if word in TELLING or any(map(str.isdigit, word))]
+
+
 def _coverage(words: list[str], template: list[str]) -> tuple[float, int]:
     """The best coverage in a stretch, and the first word that has a partner then.
 
@@ -143,7 +162,9 @@ def _coverage(words: list[str], template: list[str]) -> tuple[float, int]:
         first, last = pairs[0][0], pairs[-1][0]
         # Words put in between count like words left out, as "BY-NC" isn't "BY".
         share = len(pairs) / max(len(template), last - first + 1)
-        if share > best[0]:
+        paired = [template[k] for _, k in pairs]
+        same = _telling(words[begin + first : begin + last + 1]) == _telling(paired) == _telling(template)
+        if same and share > best[0]:
             best = share, begin + first
         if last - first < len(template):
             break
