@@ -12,7 +12,8 @@ counts and the bound.
 Texts are compared as UTF-8 bytes, with A-Z lower-cased and any white space as a space. The benchmark
 goes to the tasks in blocks of bounded size, each searched in all documents.
 
-Defined results: null texts hold nothing; items shorter than a q-gram and a null item are never found;
+Defined results: null texts hold nothing; a null item and items of fewer than SHORTEST_ITEM bytes are never found,
+as a name or a common phrase is no sign of a leak;
 rows that repeat an id are judged each by its own text; items with one text are all reported.
 """
 
@@ -32,13 +33,15 @@ from gustlake.llm.tokens import pieces, text_bytes
 Q = 8
 #: The shortest excerpt that is always found.
 EXCERPT_BYTES = 64
+#: The shortest item that is searched for, about seven words.
+SHORTEST_ITEM = 40
 SEGMENT_BYTES = 48
 STRIDE = EXCERPT_BYTES - SEGMENT_BYTES + 1
 EDITS_PERCENT = 8
 #: A q-gram in more segments than this is left out, as far as the bound allows. One place in an item is in up to three.
 COMMON = 6
-#: Benchmark text that a task holds at a time.
-BLOCK_BYTES = 8 << 20
+#: Benchmark text that a task holds at a time; its index takes about 60 times as much.
+BLOCK_BYTES = 2 << 20
 _TABLE_BITS = 22
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -75,7 +78,7 @@ def cut_segments(texts: list[str | None]) -> Segments:
     for i, text in enumerate(texts):
         data = _PLAIN[np.frombuffer((text or "").encode(), np.uint8)]
         last = max(0, len(data) - SEGMENT_BYTES)
-        for start in [*range(0, last, STRIDE), last] if len(data) >= Q else []:
+        for start in [*range(0, last, STRIDE), last] if len(data) >= SHORTEST_ITEM else []:
             item.append(i)
             parts.append(data[start : start + SEGMENT_BYTES])
     length = np.array([len(p) for p in parts], np.int64)
