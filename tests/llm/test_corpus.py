@@ -17,7 +17,7 @@ from gustlake.llm.decontamination import EXCERPT_BYTES, find_passages, without_p
 from gustlake.llm.earlier_matches import without_earlier_matches
 from gustlake.llm.graph import components
 from gustlake.llm.near_duplicates import near_duplicates, without_near_duplicates
-from gustlake.llm.packing import load_tokenizer, pack, plan_sequences
+from gustlake.llm.packing import encode, load_tokenizer, pack, plan_sequences
 from gustlake.llm.quality import keep_good
 from gustlake.llm.repeated_passages import without_repeated_passages
 
@@ -123,16 +123,17 @@ def test_earlier_matches_match_a_set_of_all_strings(docs, corpus):
 
 
 def test_benchmark_passages_are_found_with_edits_and_clean_texts_stay(spark, docs):
-    items = [(1, prose(50, 40)), (2, prose(51, 60)), (3, "short"), (4, None), (4, prose(52, 40))]
+    items = [(1, prose(50, 40)), (2, prose(51, 60)), (3, "New York"), (4, None), (4, prose(52, 40))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     typo = re.sub("e", "3", items[1][1], count=6)
     leaks = {900: (1, prose(60, 500) + " " + items[0][1].upper()), 901: (2, typo + prose(61, 30)), 902: (4, items[4][1][30:190])}
-    more = spark.createDataFrame([(i, t, "x", 1, "y", None, 2, "z") for i, (_, t) in leaks.items()], SCHEMA)
+    clean = "I moved to New York last year."
+    more = spark.createDataFrame([(i, t, "x", 1, "y", None, 2, "z") for i, t in [*((i, t) for i, (_, t) in leaks.items()), (903, clean)]], SCHEMA)
     found = {(r["doc_id"], r["item_id"]) for r in find_passages(docs.union(more), benchmark).collect()}
     # Only A-Z is lower-cased, so each capital É counts as an edit.
     assert found == {(i, item) for i, (item, _) in leaks.items()}
     clean = without_passages(docs.union(more), benchmark)
-    assert clean.columns == docs.columns and clean.count() == docs.count()
+    assert clean.columns == docs.columns and clean.count() == docs.count() + 1
 
 
 def test_every_excerpt_of_the_shortest_length_is_found_wherever_it_begins(spark):
@@ -149,7 +150,6 @@ def test_packing_places_every_token_once(docs, corpus):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = tokenizers.Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     ids = [(i, np.array([*whole.encode(t or "", add_special_tokens=False).ids, 0], "<u4")) for i, t in corpus]
     want = Counter()
     for i, x in ids:
@@ -164,11 +164,18 @@ def test_packing_places_every_token_once(docs, corpus):
     assert max(at.values()) <= 2048 and len(at) <= -(-sum(at.values()) // 2048) + 1
 
 
-def test_special_token_strings_are_ordinary_text():
+@pytest.mark.parametrize("text", ["a<|endoftext|> b", " " * 70_000 + "end", "x" + "\n" * 60_000 + " y " + "\u3000\t" * 30_000, " " * 99_999])
+def test_ids_are_those_of_the_tokenizers_library(text):
     import os
 
-    encoding = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    assert encoding.decode(encoding.encode_ordinary("a<|endoftext|> b")) == "a<|endoftext|> b"
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizers = pytest.importorskip("tokenizers")
+    assert encode(load_tokenizer(path), text) == tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_two_million_spaces_are_packed(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
+    assert pack(docs).count() > 1
 
 
 def test_sequence_plan_fills_gaps_exactly():

@@ -56,6 +56,31 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert other != got["152.143.123.131"]
 
 
+def test_licenses_are_told_apart():
+    for license_id, text in {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
+        "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    }.items():
+        assert [name for name, *_ in notices(f"Some words. {text} Other words.")] == [license_id]
+
+
+def test_very_long_domains_and_first_and_last_dates(spark):
+    # Invented addresses.
+    hidden = with_pseudonyms("secret", F.col("text"))["text"]
+    long = spark.createDataFrame([("joe@" + "a." * 20_000 + "com",), ("joe@" + "a." * 20_000,)], "text string")
+    assert [r[0].startswith("joe@") for r in long.select(hidden).collect()] == [False, True]
+    day = F.when(F.col("id") < 30_000, F.col("id") - 693_595).otherwise(F.col("id") - 30_000 + 2_958_463 - 29_999)
+    date = F.date_add(F.lit("1900-01-01").cast("date"), day.cast("int"))
+    for form, pattern in (("yyyy-MM-dd", r"^\d{4}-\d\d-\d\d$"), ("dd/MM/yyyy", r"^\d\d/\d\d/\d{4}$")):
+        dates = spark.range(60_000).select(F.date_format(date, form).alias("text")).select("text", hidden.alias("new"))
+        got = dates.agg(F.count_distinct("new"), F.count_if(F.col("new").rlike(pattern)))
+        assert got.first() == (60_000, 60_000)
+
+
 def test_pseudonyms_of_different_values_differ(spark):
     dates = spark.range(20000).select(F.date_add(F.lit("1950-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     assert dates.select(with_pseudonyms("secret", F.col("text"))["text"].alias("t")).distinct().count() == 20000
@@ -176,8 +201,41 @@ def test_archives_round_trip_for_any_range_size(spark, tmp_path, range_bytes):
         assert r["refers_to"] == (None if page == first else f"urn:x-page:{first}")
 
 
+ARCHIVED = lambda page, payload: warc._record(page, None, payload, None, "2026-01-01T00:00:00Z")
+
+
+@pytest.mark.parametrize("range_bytes", [97, 1 << 24])
+def test_damaged_archives_give_their_good_records(spark, tmp_path, range_bytes):
+    """Archives deliberately cut off, overwritten in the middle, and with a wrong checksum."""
+    noise = random.Random(1).randbytes(3000)
+    whole, other = ARCHIVED("1", noise), ARCHIVED("2", b"text")
+    (tmp_path / "cut.warc.gz").write_bytes(other + whole[:-20])
+    (tmp_path / "middle.warc.gz").write_bytes(other + whole[:2000] + b"\0" * 50 + whole[2050:] + other)
+    (tmp_path / "empty.warc.gz").write_bytes(b"")
+    rows = warc.read_archives(spark, f"file:{tmp_path}", range_bytes=range_bytes).collect()
+    assert Counter((r["record_type"], r["payload"]) for r in rows) == {("response", b"text"): 3, ("damaged", None): 2}
+
+
+def test_an_archive_is_read_about_once(tmp_path):
+    path = tmp_path / "many.warc.gz"
+    path.write_bytes(b"".join(ARCHIVED(str(i), b"%d" % i * 50) for i in range(3000)))
+    read = []
+
+    class Counting:
+        def __init__(self, file):
+            self.seek, self._file = file.seek, file
+
+        def read(self, size):
+            read.append(self._file.read(size))
+            return read[-1]
+
+    with fs.LocalFileSystem().open_input_file(str(path)) as file:
+        assert len(list(warc._records(Counting(file), 0, path.stat().st_size))) == 3000
+    assert sum(map(len, read)) == path.stat().st_size
+
+
 def test_false_magic_numbers_are_no_records(tmp_path):
-    record = warc._record("1", None, b"text", None, "2026-01-01T00:00:00Z")
+    record = ARCHIVED("1", b"text")
     path = tmp_path / "x.warc.gz"
     path.write_bytes(b"\x1f\x8b\x08 junk" + record + record)
     with fs.LocalFileSystem().open_input_file(str(path)) as file:
