@@ -146,6 +146,24 @@ def _snippets(length: int):
     return run
 
 
+def _common_prefixes(group: np.ndarray, data: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that share their first `length` bytes with others of their group, in suffix order.
+
+    Returns them and the number of the run of equal prefixes that each is in. They are sorted by eight bytes
+    at a time, and whatever has no neighbour with the same bytes leaves at once.
+    """
+    words = np.ndarray(max(0, len(data) - 7), ">u8", np.ascontiguousarray(data), strides=(1,))
+    suffixes = np.arange(len(start))
+    for step in (*range(0, length - 8, 8), length - 8):
+        key = words[start[suffixes] + step].astype(np.uint64)
+        order = np.lexsort([key, group])
+        ends = runs(group[order], key[order])
+        size = np.diff(ends)
+        shared = np.repeat(size > 1, size)
+        suffixes, group = suffixes[order[shared]], np.repeat(np.arange(len(size)), size)[shared]
+    return suffixes, group
+
+
 def matched_earlier(
     anchor: np.ndarray, order: np.ndarray, data: np.ndarray, edges: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -154,14 +172,14 @@ def matched_earlier(
     Snippet i holds data[edges[i] : edges[i + 1]]; only those with one anchor can share a string.
     """
     start, snippet = window_starts(edges, length)
-    words = np.ndarray(max(0, len(data) - 7), ">u8", np.ascontiguousarray(data), strides=(1,))
-    steps = [*range(0, length - 8, 8), length - 8]
-    keys = [words[start + step].astype(np.uint64) for step in steps]
-    suffixes = np.lexsort([*keys[::-1], anchor[snippet]])
-    ends = runs(anchor[snippet][suffixes], *(key[suffixes] for key in keys))
-    owner = order[snippet[suffixes]]
-    earliest = np.repeat(np.minimum.reduceat(owner, ends[:-1]), np.diff(ends)) if len(owner) else owner
-    later = np.sort(suffixes[owner > earliest])
+    suffixes, run = _common_prefixes(anchor[snippet], data, start, length)
+    # The longest previous factor is as long as `length` if a suffix with smaller order comes before or
+    # after in the same run. Runs are set apart by more than any order, so each begins its own minimum.
+    owner = order[snippet[suffixes]].astype(np.int64)
+    apart = run * (int(owner.max(initial=0)) + 1)
+    previous = np.minimum.accumulate(owner - apart) + apart
+    following = np.minimum.accumulate((owner + apart)[::-1])[::-1] - apart
+    later = np.sort(suffixes[(previous < owner) | (following < owner)])
     return snippet[later], start[later] - edges[snippet[later]]
 
 
