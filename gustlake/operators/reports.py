@@ -125,7 +125,8 @@ def resend_profile(parsed: DataFrame, spec: FeedSpec, arrived: str) -> DataFrame
     readings = sent.groupBy(spec.entity, "source_file", spec.time).agg(
         F.count("*").alias("copies"),
         F.count("at").alias("timed"),
-        F.sum(F.col("at") - F.col("read")).alias("delay"),
+        # As doubles: microseconds of millions of late copies go beyond the largest long.
+        F.sum((F.col("at") - F.col("read")).cast("double")).alias("delay"),
         F.max(F.col("at") - F.col("read")).alias("longest"),
         (F.max("at") - F.min("at")).alias("resend"),
     )
@@ -134,7 +135,7 @@ def resend_profile(parsed: DataFrame, spec: FeedSpec, arrived: str) -> DataFrame
         F.sum("copies").alias("copies"),
         F.count_if(F.col("copies") > 1).alias("resent_readings"),
         F.max("copies").alias("max_copies"),
-        hours(F.sum(F.col("delay").cast("double")) / F.nullif(F.sum("timed"), F.lit(0))).alias("avg_delay_hours"),
+        hours(F.sum("delay") / F.nullif(F.sum("timed"), F.lit(0))).alias("avg_delay_hours"),
         hours(F.max("longest")).alias("max_delay_hours"),
         hours(F.max("resend")).alias("max_resend_hours"),
     )
