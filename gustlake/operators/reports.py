@@ -6,11 +6,12 @@ comparison of two builds; none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustlake.operators.impute import lower_median
 from gustlake.operators.rules import ERRORS
+from gustlake.operators.summary import tumbling
 from gustlake.spec import CIRCULAR_MEAN, FeedSpec
 
 
@@ -154,3 +155,31 @@ def curve_performance(measurements: DataFrame, spec: FeedSpec, wind: str = "wind
         F.count("*").alias("measured_hours"), F.sum(power).alias("actual_mwh"), F.sum("usual").alias("expected_mwh")
     )
     return days.withColumn("performance_ratio", F.col("actual_mwh") / F.nullif("expected_mwh", F.lit(0.0)))
+
+
+def sensor_drift(measurements: DataFrame, spec: FeedSpec, measure: str = "wind_speed", hours: int = 168) -> DataFrame:
+    """Per window and entity: how far a measure reads above the mean of the other entities in the same file.
+
+    Neighbours have much the same wind, so a lasting difference points to a
+    sensor that needs calibration. Filled values don't count, nor do hours in
+    which no neighbour reported. A file has few entities, so the groups by file
+    and hour are small.
+    """
+    measured = measurements.where(~F.col(spec.measure(measure).imputed_flag))
+    together = Window.partitionBy("source_group_id", spec.time)
+    others = F.count("*").over(together) - 1
+    peers = (F.sum(measure).over(together) - F.col(measure)) / F.nullif(others, F.lit(0))
+    compared = measured.select(spec.entity, spec.time, "source_group_id", measure, peers.alias("peers")).where("peers is not null")
+    means = compared.groupBy(tumbling(spec.time, hours).alias("w"), spec.entity, "source_group_id").agg(
+        F.count("*").alias("compared_hours"), F.avg(measure).alias("own"), F.avg("peers").alias("peers")
+    )
+    return means.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        spec.entity,
+        "source_group_id",
+        "compared_hours",
+        F.col("own").alias(f"avg_{measure}"),
+        F.col("peers").alias(f"peer_avg_{measure}"),
+        (F.col("own") - F.col("peers")).alias("drift_mps"),
+    )

@@ -439,6 +439,11 @@ def outage_report(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.outages(s.measurements, s.rejects, read_roster(spark, folder), SPEC)
 
 
+def sensor_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, turbines whose wind speed sensor reads higher or lower than its neighbours."""
+    return reports.sensor_drift(_staged_silver(spark, folder).measurements, SPEC)
+
+
 def power_curve_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Turbine-days that made more or less energy than the turbine's own power curve promises."""
     return reports.curve_performance(_staged_silver(spark, folder).measurements, SPEC)

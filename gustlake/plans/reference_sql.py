@@ -285,6 +285,12 @@ FINAL_SELECTS |= {
     "(SELECT g.turbine_id, g.timestamp, f.mean, g.timestamp - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY g.turbine_id ORDER BY g.timestamp) AS island "
     "FROM gaps g LEFT JOIN (SELECT timestamp, avg(power_output) AS mean FROM measurements GROUP BY timestamp) f USING (timestamp)) "
     "GROUP BY turbine_id, island) o",
+    "sensor_drift_report": "SELECT window_start, window_start + INTERVAL 168 HOUR AS window_end, turbine_id, source_group_id, "
+    "count(*) AS compared_hours, avg(own) AS avg_wind_speed, avg(peers) AS peer_avg_wind_speed, avg(own) - avg(peers) AS drift_mps "
+    "FROM (SELECT time_bucket(INTERVAL 168 HOUR, a.timestamp, TIMESTAMP '1970-01-01') AS window_start, a.timestamp, a.turbine_id, "
+    "a.source_group_id, any_value(a.wind_speed) AS own, avg(b.wind_speed) AS peers FROM measurements a JOIN measurements b "
+    "ON a.timestamp = b.timestamp AND a.source_group_id = b.source_group_id AND a.turbine_id <> b.turbine_id "
+    "WHERE NOT a.wind_speed_was_imputed AND NOT b.wind_speed_was_imputed GROUP BY ALL) GROUP BY ALL",
     "power_curve_performance": "SELECT turbine_id, measurement_date, count(*) AS measured_hours, sum(power_output) AS actual_mwh, "
     "sum(usual) AS expected_mwh, sum(power_output) / nullif(sum(usual), 0) AS performance_ratio FROM (SELECT *, "
     "quantile_disc(power_output, 0.5) OVER (PARTITION BY turbine_id, floor(wind_speed)) AS usual FROM measurements "
