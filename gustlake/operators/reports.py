@@ -6,6 +6,8 @@ comparison of two builds; none collects rows to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,3 +185,30 @@ def sensor_drift(measurements: DataFrame, spec: FeedSpec, measure: str = "wind_s
         F.col("peers").alias(f"peer_avg_{measure}"),
         (F.col("own") - F.col("peers")).alias("drift_mps"),
     )
+
+
+def energy_losses(
+    measurements: DataFrame, outages: DataFrame, performance: DataFrame, roster: DataFrame, spec: FeedSpec, power: str = "power_output"
+) -> DataFrame:
+    """Every roster entity's energy made and probably lost, ranked by the loss.
+
+    ``outages`` comes from :func:`gustlake.operators.gaps.outages` and
+    ``performance`` from :func:`curve_performance`. A day better than the power
+    curve doesn't make up for a worse one. Losses that are equal to the kWh
+    share a rank.
+    """
+    amounts = ("produced_mwh", "outage_mwh", "shortfall_mwh")
+    shortfall = F.greatest(F.col("expected_mwh") - F.col("actual_mwh"), F.lit(0.0))
+    parts = (
+        measurements.select(spec.entity, F.col(power).alias("produced_mwh")),
+        outages.select(spec.entity, F.col("lost_energy_mwh").alias("outage_mwh")),
+        performance.select(spec.entity, shortfall.alias("shortfall_mwh")),
+    )
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = rows.groupBy(spec.entity).agg(*(F.sum(a).alias(a) for a in amounts))
+    fleet = roster.select(F.col(spec.entity).cast("int").alias(spec.entity)).join(sums, spec.entity, "left").fillna(0.0, amounts)
+    lost = fleet.withColumn("lost_mwh", F.col("outage_mwh") + F.col("shortfall_mwh"))
+    # One row per entity is left, so a single task can rank them.
+    rank = F.rank().over(Window.orderBy(F.round("lost_mwh", 3).desc())).cast("bigint")
+    share = F.col("lost_mwh") / F.nullif(F.col("produced_mwh") + F.col("lost_mwh"), F.lit(0.0))
+    return lost.withColumns({"loss_share": share, "loss_rank": rank})

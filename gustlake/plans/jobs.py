@@ -27,7 +27,7 @@ from gustlake.plans import silver as silver_plan
 from gustlake.plans.silver import SilverBuild
 from gustlake.session import layer_root, scratch_path, use_utc
 from gustlake.sources import landing, tables
-from gustlake.streaming import ingest
+from gustlake.streaming import board, ingest
 from gustlake.spec import TURBINES, FeedSpec
 
 RAW_COLUMNS = (
@@ -449,6 +449,13 @@ def power_curve_performance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.curve_performance(_staged_silver(spark, folder).measurements, SPEC)
 
 
+def energy_loss_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Which turbines to service first: those that lost most energy to outages and poor running."""
+    s, roster = _staged_silver(spark, folder), read_roster(spark, folder)
+    outages = gaps.outages(s.measurements, s.rejects, roster, SPEC)
+    return reports.energy_losses(s.measurements, outages, reports.curve_performance(s.measurements, SPEC), roster, SPEC)
+
+
 # ---------------------------------------------------------------- landing files and tables
 
 
@@ -470,13 +477,26 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, BRONZE, RAW_TABLE, LAYERS.catalog)
 
 
+def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
+    schema = read_raw(spark, folder).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", "turbine_raw.parquet").parquet(folder)
+
+
+def live_turbine_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turbine's latest valid reading and how long it has been silent, from a stream that is stopped and resumed."""
+    _layers(spark, GOLD)
+    table, checkpoint = "turbine_board_" + uuid.uuid4().hex[:12], scratch_path(spark, "board-checkpoint")
+    roster = read_roster(spark, folder)
+    for _ in range(2):
+        board.update_board(_raw_stream(spark, folder), roster, SPEC, checkpoint, GOLD, table, LAYERS.catalog)
+    return board.fleet_status(tables.read_table(spark, GOLD, table, LAYERS.catalog), roster, SPEC)
+
+
 def stream_append_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw rows into a new table, stop, restart on the same checkpoint."""
     _layers(spark, BRONZE)
     table = tables.qualified(BRONZE, "wind_turbine_raw_stream_" + uuid.uuid4().hex[:12], LAYERS.catalog)
     checkpoint = scratch_path(spark, "raw-stream-checkpoint")
-    source = read_raw(spark, folder)
     for _ in range(2):
-        stream = spark.readStream.schema(source.schema).option("pathGlobFilter", "turbine_raw.parquet").parquet(folder)
-        ingest.run_available_now(stream, ingest.idempotent_table_sink(table, checkpoint), checkpoint, table)
+        ingest.run_available_now(_raw_stream(spark, folder), ingest.idempotent_table_sink(table, checkpoint), checkpoint, table)
     return spark.table(table).drop(ingest.LOAD)

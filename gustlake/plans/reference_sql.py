@@ -297,6 +297,20 @@ FINAL_SELECTS |= {
     "WHERE NOT wind_speed_was_imputed AND NOT power_output_was_imputed) GROUP BY turbine_id, measurement_date",
 }
 
+FINAL_SELECTS |= {
+    "energy_loss_ranking": "SELECT *, lost_mwh / nullif(produced_mwh + lost_mwh, 0) AS loss_share, "
+    "rank() OVER (ORDER BY round(lost_mwh, 3) DESC) AS loss_rank FROM (SELECT *, outage_mwh + shortfall_mwh AS lost_mwh FROM "
+    "(SELECT CAST(turbine_id AS INTEGER) AS turbine_id, "
+    "coalesce((SELECT sum(power_output) FROM measurements m WHERE m.turbine_id = r.turbine_id), 0) AS produced_mwh, "
+    f"coalesce((SELECT sum(lost_energy_mwh) FROM ({FINAL_SELECTS['outage_report']}) x WHERE x.turbine_id = r.turbine_id), 0) AS outage_mwh, "
+    f"coalesce((SELECT sum(expected_mwh - actual_mwh) FROM ({FINAL_SELECTS['power_curve_performance']}) p "
+    "WHERE p.turbine_id = r.turbine_id AND expected_mwh > actual_mwh), 0) AS shortfall_mwh FROM turbine_roster r))",
+    "live_turbine_status": "SELECT CAST(r.turbine_id AS INTEGER) AS turbine_id, turbine_name, ts AS last_timestamp, "
+    "wind_speed_original AS wind_speed, wind_direction_original AS wind_direction, power_output_original AS power_output, "
+    "ingestion_timestamp, date_diff('hour', ts, max(ts) OVER ()) AS silent_hours FROM turbine_roster r LEFT JOIN "
+    "(SELECT * FROM winners QUALIFY ts = max(ts) OVER (PARTITION BY turbine_id)) w ON w.turbine_id = r.turbine_id",
+}
+
 for _code in RULE_CODES:
     FINAL_SELECTS[f"rule_{_code}"] = f"SELECT {RAW_COLUMNS} FROM validated WHERE list_contains(validation_errors, '{_code}')"
 

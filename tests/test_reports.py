@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gustlake.operators import reports
 
-from .helpers import TURBINES
+from .helpers import TURBINES, roster
 
 
 def test_sensor_drift_compares_with_the_others_of_a_file(spark):
@@ -19,3 +19,15 @@ def test_sensor_drift_compares_with_the_others_of_a_file(spark):
     measured = spark.createDataFrame(rows, columns).withColumn("timestamp", F.col("timestamp").cast("timestamp"))
     got = {r["turbine_id"]: (r["compared_hours"], r["drift_mps"]) for r in reports.sensor_drift(measured, TURBINES).collect()}
     assert got == {1: (2, 2.0), 2: (2, -2.0), 3: (1, 0.0)}
+
+
+def test_energy_losses_rank_outages_and_poor_days(spark):
+    made = spark.createDataFrame([(1, 6.0), (1, 2.0), (2, 5.0)], "turbine_id int, power_output double")
+    out = spark.createDataFrame([(1, 1.0), (1, 0.5), (3, 2.0001)], "turbine_id int, lost_energy_mwh double")
+    # Turbine 1 has a day 0.5 below its curve and one far above it.
+    days = spark.createDataFrame([(1, 3.0, 2.5), (1, 1.0, 9.0), (2, 4.0, 4.0)], "turbine_id int, expected_mwh double, actual_mwh double")
+    got = {r["turbine_id"]: tuple(r)[1:] for r in reports.energy_losses(made, out, days, roster(spark, 4), TURBINES).collect()}
+    assert got == {
+        1: (8.0, 1.5, 0.5, 2.0, 0.2, 1), 2: (5.0, 0.0, 0.0, 0.0, 0.0, 3),
+        3: (0.0, 2.0001, 0.0, 2.0001, 1.0, 1), 4: (0.0, 0.0, 0.0, 0.0, None, 3),
+    }
