@@ -40,6 +40,8 @@ BANDS, BAND_ROWS = 32, 4
 MISS_PROBABILITY = 1e-5
 #: Buckets of up to so many members are small.
 SMALL_BUCKET = 16
+#: About so many members of a bucket go to one task when buckets with strays are picked out.
+MEMBERS_TOGETHER = 256
 COMPARED_AT_ONCE = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -232,7 +234,11 @@ def _still_apart(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataF
     columns = ["id", "id_root", "n_shingles"]
     near = pairs(small.where("is_stray").select("bucket", *columns), small.where("id <> head").select("bucket", *columns), "bucket", F.lit(True))
 
-    mixed = large.join(large.where("is_stray").select("bucket").distinct(), "bucket", "left_semi")
+    # A bucket's members are dealt to several tasks by their ids, and its one row is repeated for each.
+    parts = F.ceil(F.col("size") / MEMBERS_TOGETHER)
+    with_strays = large.where("is_stray").select("bucket", "size").distinct()
+    with_strays = with_strays.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    mixed = large.withColumn("part", F.pmod(F.xxhash64("id"), parts)).join(with_strays, ["bucket", "part"], "left_semi")
     crowd = staged(mixed.select(*columns).distinct())
     # Of two components, the smaller one searches: its members have the shingles that few others hold.
     order = F.struct("members", "id_root")
