@@ -7,7 +7,9 @@ intervals.
 To shuffle few rows, neighbouring windows travel together. All windows around the smallest hash among
 the shorter runs of words within them (their minimizer) make one row. Equal windows have equal
 minimizers, so they meet in one partition. Of windows that repeat within a task's input only one is
-sent on, so a passage that a third of all documents share is no hot key.
+sent on, so a passage that a third of all documents share is no hot key. A phrase shorter than a window
+may stand in many different surroundings, though, and all their windows would meet at its minimizer. Such
+minimizers are looked for first, and their windows are dealt by their own hashes instead.
 
 Defined results: null and blank texts have no words; texts shorter than a window lose nothing; rows that
 repeat an id are judged each by its own text, and rows that repeat it too lose all of it that a window
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustlake.llm.staging import staged
 from gustlake.llm.tokens import as_binary, find_words, mix, pieces, rolling, text_bytes, window_starts, word_hashes
 
 WINDOW_WORDS = 35
@@ -31,6 +34,10 @@ WINDOW_WORDS = 35
 SENT_BYTES = 6
 #: Windows that a task compares at a time, unless one minimizer has more.
 COMPARED_AT_ONCE = 2_000_000
+#: From so many different windows on, a minimizer's windows are dealt by their own hashes.
+CROWD = 20_000
+#: At most so many minimizers are dealt with in this way: each has more than its share of what all of them hold.
+MOST_CROWDS = 100_000
 
 
 def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,25 +65,64 @@ def _row(batch: pa.RecordBatch, text: np.ndarray, anchor: np.ndarray, at: np.nda
     )
 
 
-def _windows(length: int):
+def _hashed(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """Each window's start, text, place in it, hash and minimizer."""
+    data, offsets = text_bytes(texts)
+    words = find_words(data, offsets)
+    start, text = window_starts(words.first, length)
+    if len(start) == 0:
+        return start, text, start, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    hashes, short = word_hashes(data, words), (length + 1) // 2
+    anchor = smallest_within(rolling(hashes, short), length - short + 1)
+    return start, text, start - words.first[text], rolling(hashes, length)[start], anchor[start]
+
+
+def _crowded(length: int):
+    """(anchor, windows): minimizers in more than one surrounding here, and how many different windows have them."""
+    once = length - (length + 1) // 2 + 1
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            _, _, _, windows, anchor = _hashed(batch["text"], length)
+            found, which, count = np.unique(anchor, return_inverse=True, return_counts=True)
+            often = np.flatnonzero(count[which] > once)
+            _, first = np.unique(windows[often], return_index=True)
+            count = np.bincount(which[often[first]], minlength=len(found))
+            often = count > once
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[often].view(np.int64)), pa.array(count[often])], ["anchor", "windows"]
+            )
+
+    return run
+
+
+def crowded_anchors(texts: DataFrame, length: int = WINDOW_WORDS, crowd: int = CROWD) -> np.ndarray:
+    """The minimizers, in order, that too many different windows have for one task.
+
+    Which ones are found changes only where windows are compared, never the result.
+    """
+    counts = texts.select("text").mapInArrow(_crowded(length), "anchor long, windows long").groupBy("anchor")
+    counts = staged(counts.agg(F.sum("windows").alias("windows")).where(F.col("windows") >= crowd))
+    total = counts.agg(F.sum("windows")).first()[0] or 0
+    rows = counts.where(F.col("windows") > total // MOST_CROWDS).select("anchor").toArrow()
+    return np.sort(rows["anchor"].to_numpy().view(np.uint64))
+
+
+def _windows(length: int, crowded: np.ndarray):
     """Rows of windows to compare, and without hashes, rows of windows already known to repeat."""
-    short = (length + 1) // 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            data, offsets = text_bytes(batch["text"])
-            words = find_words(data, offsets)
-            hashes = word_hashes(data, words)
-            start, text = window_starts(words.first, length)
+            start, text, at, windows, anchor = _hashed(batch["text"], length)
             if len(start) == 0:
                 continue
-            windows = rolling(hashes, length)[start]
-            anchor = smallest_within(rolling(hashes, short), length - short + 1)[start]
+            if len(crowded):
+                near = crowded[np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)]
+                anchor = np.where(near == anchor, mix(windows), anchor)
             _, first, which, count = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
             known = count[which] > 1
             sent = ~known
             sent[first] = True
-            at = start - words.first[text]
 
             known = np.flatnonzero(known)
             ends = runs(text[known], known - np.arange(len(known)))
@@ -169,7 +215,8 @@ def without_repeated_passages(
     """(id, n_words, n_removed, text) of every row; the text holds the words that stay, one space apart."""
     kind = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
-    windows = texts.mapInArrow(_windows(length), f"id {kind}, version long, anchor long, at long, n long, hashes binary")
+    crowded = crowded_anchors(texts, length)
+    windows = texts.mapInArrow(_windows(length, crowded), f"id {kind}, version long, anchor long, at long, n long, hashes binary")
     together = windows.repartition("anchor").sortWithinPartitions("anchor")
     found = together.mapInArrow(_repeated, f"id {kind}, version long, at long, n long")
     kept = join_runs(texts, found).mapInArrow(_remove(length), f"id {kind}, n_words long, n_removed long, text string")

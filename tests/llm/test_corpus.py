@@ -19,7 +19,7 @@ from gustlake.llm.graph import components
 from gustlake.llm.near_duplicates import near_duplicates, without_near_duplicates
 from gustlake.llm.packing import encode, load_tokenizer, pack, plan_sequences
 from gustlake.llm.quality import keep_good
-from gustlake.llm.repeated_passages import without_repeated_passages
+from gustlake.llm.repeated_passages import crowded_anchors, without_repeated_passages
 
 SPACES = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id string, version int, anchors string, at string, n int, known string"
@@ -105,6 +105,18 @@ def test_repeated_passages_match_counting_all_windows(docs, corpus):
     assert Counter(map(tuple, without_repeated_passages(docs).collect())) == want
 
 
+def test_a_phrase_in_thousands_of_surroundings_is_dealt_to_many_tasks(spark):
+    phrase, passage = " ".join(prose(70, 50).split()[:30]), prose(71, 40)
+    texts = [(i, f"{prose(i, 20)} {phrase} {prose(10_000 + i, 20)}") for i in range(1, 3001)]
+    # The same phrase within a longer passage that does repeat.
+    texts += [(i, f"{prose(i, 20)} {passage} {phrase} {prose(10_000 + i, 20)}") for i in (4000, 4001)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    assert len(crowded_anchors(docs)) >= 1
+    removed = {r["doc_id"]: r["n_removed"] for r in without_repeated_passages(docs).collect()}
+    want = len(f"{passage} {phrase}".split())
+    assert removed == dict.fromkeys(range(1, 3001), 0) | {4000: want, 4001: want}
+
+
 def test_earlier_matches_match_a_set_of_all_strings(docs, corpus):
     texts = sorted(((-1 if i is None else i, (t or "").encode()) for i, t in corpus), key=lambda x: x[0])
     first, want = {}, Counter()
