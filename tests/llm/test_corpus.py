@@ -61,7 +61,9 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs, corpus):
+def test_near_duplicates_match_all_pairs(docs, corpus, monkeypatch):
+    # Buckets of this small corpus are dealt to several tasks too.
+    monkeypatch.setattr("gustlake.llm.near_duplicates.MEMBERS_TOGETHER", 4)
     rows = [(i, shingles(t)) for i, t in corpus if i is not None]
     root = {i: i for i, _ in rows}
 
