@@ -213,3 +213,10 @@ def test_staged_build_matches_lazy_build(spark, tmp_path):
     assert sorted(lazy.measurements.collect()) == sorted(out.measurements.collect())
     assert sorted(map(str, lazy.rejects.collect())) == sorted(map(str, out.rejects.collect()))
     assert sorted(lazy.gaps.collect()) == sorted(out.gaps.collect())
+
+
+def test_filters_on_parsed_columns_do_not_parse_again(spark):
+    raw = raw_rows(spark, [("2022-03-01 00:00:00", "1", "5", "10", "1.5")])
+    plan = SilverBuild(raw, roster(spark, 2), TURBINES).winners._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("regexp_extract" in line for line in filters)
