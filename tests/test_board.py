@@ -49,5 +49,6 @@ def test_streamed_jobs_read_a_raw_table_of_one_file_or_of_many(spark, tmp_path):
     shutil.copy(next((tmp_path / "written").glob("*.parquet")), one / "turbine_raw.parquet")
     for folder in (many, one):
         roster(spark, 1).selectExpr("*", "'T' AS turbine_name").write.parquet(str(folder / "turbine_roster.parquet"))
+        assert sorted(jobs.stream_append_sink(spark, str(folder)).collect()) == sorted(raw.collect())
         (status,) = jobs.live_turbine_status(spark, str(folder)).collect()
         assert (naive(status["last_timestamp"]).hour, status["power_output"]) == (5, 5.0)
