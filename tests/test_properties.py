@@ -65,6 +65,14 @@ def test_explicit_bounds_limit_the_grid(spark):
     assert gaps.hour_spine(m, TURBINES, bounds).count() == 4
 
 
+def test_gaps_of_several_days_are_found_whole(spark):
+    hours = [0, 63, 64, 130]
+    m = spark.createDataFrame([(utc(2022, 3, 1 + h // 24, h % 24), 1) for h in hours], "timestamp timestamp, turbine_id int")
+    roster = spark.range(1, 2).withColumnRenamed("id", "turbine_id")
+    found = [naive(r["timestamp"]) for r in gaps.measurement_gaps(m, roster, TURBINES).collect()]
+    assert sorted((t.day - 1) * 24 + t.hour for t in found) == [h for h in range(131) if h not in hours]
+
+
 def _present_then_value(value):
     # With reverse=True: non-NULL before NULL, then greatest first.
     return (value is not None, "" if value is None else value)

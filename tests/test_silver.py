@@ -220,3 +220,16 @@ def test_filters_on_parsed_columns_do_not_parse_again(spark):
     plan = SilverBuild(raw, roster(spark, 2), TURBINES).winners._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter " in line]
     assert filters and not any("regexp_extract" in line for line in filters)
+
+
+def test_measurements_and_rejects_need_one_shuffle_each(spark):
+    b = build(spark, [(T0, "1", "5", "10", "1.5")])
+    for output in (b.measurements, b.rejects):
+        assert output._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+
+
+def test_copies_of_a_reading_never_fill_it(spark):
+    late = utc(2022, 3, 1, 9)
+    rows = [(T0, "1", "5", "10", "3"), (T0, "1", "5", "10", "", "/landing/data_group_1.csv", late), (T1, "1", "5", "10", "1")]
+    filled = {naive(r["timestamp"]).hour: r["power_output"] for r in build(spark, rows).measurements.collect()}
+    assert filled == {0: 1.0, 1: 1.0}
