@@ -233,3 +233,19 @@ def test_copies_of_a_reading_never_fill_it(spark):
     rows = [(T0, "1", "5", "10", "3"), (T0, "1", "5", "10", "", "/landing/data_group_1.csv", late), (T1, "1", "5", "10", "1")]
     filled = {naive(r["timestamp"]).hour: r["power_output"] for r in build(spark, rows).measurements.collect()}
     assert filled == {0: 1.0, 1: 1.0}
+
+
+def test_days_are_sorted_once(spark):
+    plan = build(spark, [(T0, "1", "5", "10", "1.5")]).resolved._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
+def test_only_the_columns_asked_for_are_staged(spark, tmp_path):
+    rows = [(T0, "1", "5", "10", "1"), (T0, "1", "6", "10", "2"), (T1, "2", "5", "10", ""), (T2, "1", "", "20", "3")]
+    whole = build(spark, rows)
+    stage, columns = str(tmp_path / "stage"), ["timestamp", "turbine_id", "power_output"]
+    few = SilverBuild(raw_rows(spark, rows), roster(spark, 2), TURBINES, stage, columns=columns)
+    for output in ("measurements", "rejects"):
+        ours, all_columns = getattr(few, output), getattr(whole, output)
+        assert sorted(map(str, ours.collect())) == sorted(map(str, all_columns.select(ours.columns).collect()))
+    assert spark.read.parquet(f"{stage}/resolved").columns == ["timestamp", "turbine_id", "validation_errors", "power_output"]
