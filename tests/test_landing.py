@@ -140,6 +140,18 @@ def test_each_file_version_is_read_once_and_recorded(spark, tmp_path):
     assert record == {("/data_group_1.csv", "history", 1), ("/only_header.csv", "run-2", 0), ("/data_group_2.csv", "run-4", 2)}
 
 
+def test_a_load_is_counted_from_its_own_rows(spark, tmp_path):
+    tables.ensure_namespaces(spark, "bronze_t9", location_root=str(tmp_path / "wh"))
+    schema = "source_file string, source_file_modified_at timestamp"
+    files = spark.createDataFrame([("/a.csv", utc(2022, 3, 1)), ("/header_only.csv", utc(2022, 3, 1))], schema)
+    tables.save_table(files.limit(0).withColumn("pipeline_run_id", F.lit("run-1")), "bronze_t9", "raw")
+    load_record.up_to_date(spark, "bronze_t9.raw")
+    lines = spark.createDataFrame([("/a.csv", utc(2022, 3, 1))] * 2, schema)
+    load_record.record_load(spark, "bronze_t9.raw", files, lines, "run-1", "load-1")
+    counts = {r["source_file"]: r["row_count"] for r in load_record.up_to_date(spark, "bronze_t9.raw").collect()}
+    assert counts == {"/a.csv": 2, "/header_only.csv": 0}
+
+
 def test_changed_files_from_listing(spark):
     listing = spark.createDataFrame(
         [("/a.csv", utc(2022, 3, 1), 3), ("/b.csv", utc(2022, 3, 2), 4), ("/c.csv", utc(2022, 3, 1), 1)],
