@@ -1,18 +1,19 @@
 """The whole job: run identity, layer locations, appended files, and the expected grid's edges."""
 
 import os
+import threading
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from gustlake.operators import gaps
-from gustlake.plans import pipeline
+from gustlake.plans import pipeline, silver
 from gustlake.session import checkpoint_root
 from gustlake.sources import tables
 from gustlake.spec import TURBINES
 
-from .helpers import roster, utc
+from .helpers import raw_rows, roster, utc
 from .test_landing import HEADER, write
 
 
@@ -79,3 +80,17 @@ def test_one_file_roster_is_expanded_in_several_tasks(spark):
     grid = gaps.expected_grid(measured.withColumn("timestamp", F.col("timestamp").cast("timestamp")), roster(spark, 50).coalesce(1), TURBINES)
     assert grid.count() == 150
     assert grid.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_measurements_and_rejects_are_written_at_the_same_time(spark, monkeypatch):
+    both, write = threading.Barrier(2, timeout=60), tables.Release.write
+
+    def once_both_began(release, df, namespace, table, **options):
+        if table != silver.GAP_TABLE:
+            both.wait()
+        return write(release, df, namespace, table, **options)
+
+    monkeypatch.setattr(tables.Release, "write", once_both_began)
+    raw = raw_rows(spark, [("2022-03-01 00:00:00", "1", "5", "10", "1.5"), ("2022-03-01 01:00:00", "9", "5", "10", "1.5")])
+    found = pipeline.write_silver(spark, raw, roster(spark, 1), TURBINES, pipeline.Layers("bronze_p9", "silver_p9", "gold_p9"))
+    assert (found.measurements.count(), found.rejects.count(), found.gaps.count()) == (1, 1, 0)
